@@ -106,6 +106,42 @@ def clean_edges(
     return kept.select(*cols)
 
 
+def edge_flags(edges: DataFrame, edge_percentile=99.0, item_percentile=99.9, denylist: DenyList = None) -> DataFrame:
+    """Each edge with its popularity and what each filter, taken alone, says about it.
+
+    Adds ``popularity`` and booleans ``cut_edge``, ``cut_item``, ``cut_denylist``,
+    ``cut_self`` (a switched-off filter never cuts) and ``kept``.
+    """
+    flagged = with_popularity(edges)
+    if is_on(edge_percentile):
+        cut_edge = F.col("interactions") > percentile_of(edges, "interactions", edge_percentile)
+    else:
+        cut_edge = F.lit(False)
+    if is_on(item_percentile):
+        cut_item = F.col("popularity") > percentile_of(popularity(edges), "popularity", item_percentile)
+    else:
+        cut_item = F.lit(False)
+    values = denylist_values(denylist)
+    if isinstance(values, DataFrame):
+        marks = values.select("item", F.lit(True).alias("_denied"))
+        flagged = flagged.join(marks, "item", "left")
+        cut_deny = F.coalesce(F.col("_denied"), F.lit(False))
+    else:
+        cut_deny = F.col("item").isin(values) if values else F.lit(False)
+    flagged = flagged.select(
+        "actor",
+        "item",
+        "interactions",
+        "popularity",
+        cut_edge.alias("cut_edge"),
+        cut_item.alias("cut_item"),
+        cut_deny.alias("cut_denylist"),
+        (F.col("actor") == F.col("item")).alias("cut_self"),
+    )
+    any_cut = F.col("cut_edge") | F.col("cut_item") | F.col("cut_denylist") | F.col("cut_self")
+    return flagged.withColumn("kept", ~any_cut)
+
+
 def allowed_items(edges: DataFrame, item_percentile=99.9, denylist: DenyList = None) -> DataFrame:
     """Items at or under the popularity cutoff, minus the denylist: ``item, popularity``."""
     pop = popularity(edges)
@@ -120,7 +156,7 @@ def heavy_actor_filter(edges: DataFrame, percent=99.0) -> DataFrame:
         return edges
     totals = edges.groupBy("actor").agg(F.sum("interactions").alias("total"))
     light = totals.where(F.col("total") <= percentile_of(totals, "total", percent)).select("actor")
-    return edges.join(light, "actor", "left_semi")
+    return edges.join(light, "actor", "left_semi").select(*edges.columns)
 
 
 def heavy_item_filter(edges: DataFrame, percent=99.9) -> DataFrame:
@@ -129,4 +165,4 @@ def heavy_item_filter(edges: DataFrame, percent=99.9) -> DataFrame:
         return edges
     totals = edges.groupBy("item").agg(F.sum("interactions").alias("total"))
     light = totals.where(F.col("total") <= percentile_of(totals, "total", percent)).select("item")
-    return edges.join(light, "item", "left_semi")
+    return edges.join(light, "item", "left_semi").select(*edges.columns)

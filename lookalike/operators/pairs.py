@@ -65,6 +65,40 @@ def blocked_pairs(
     return left.join(right, [group, "_b1", "_b2"]).drop("_b1", "_b2")
 
 
+def blocked_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_member: str,
+    right_member: str,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+) -> DataFrame:
+    """Inner equi-join on ``key`` that stays balanced when a key is large on both sides.
+
+    A key with ``m`` left rows and ``n`` right rows is split into
+    ``ceil(m / block_size)`` left blocks and ``ceil(n / block_size)`` right blocks
+    (by a hash of each side's member column); each left row is replicated once
+    per right block and vice versa, so every matching row pair meets exactly
+    once and no join key produces more than ``block_size^2`` rows.
+    """
+    lsize = left.groupBy(key).agg(F.count(F.lit(1)).alias("_ln"))
+    rsize = right.groupBy(key).agg(F.count(F.lit(1)).alias("_rn"))
+    sizes = lsize.join(rsize, key).select(
+        key, _blocks("_ln", block_size).alias("_ls"), _blocks("_rn", block_size).alias("_rs")
+    )
+    lb = left.join(sizes, key).select(
+        *[F.col(c) for c in left.columns],
+        F.pmod(F.xxhash64(F.col(left_member)), F.col("_ls")).cast("int").alias("_b1"),
+        F.explode(F.sequence(F.lit(0), F.col("_rs") - 1)).alias("_b2"),
+    )
+    rb = right.join(sizes, key).select(
+        *[F.col(c) for c in right.columns],
+        F.pmod(F.xxhash64(F.col(right_member)), F.col("_rs")).cast("int").alias("_b2"),
+        F.explode(F.sequence(F.lit(0), F.col("_ls") - 1)).alias("_b1"),
+    )
+    return lb.join(rb, [key, "_b1", "_b2"]).drop("_b1", "_b2")
+
+
 def degrees(kept: DataFrame, key: str = "actor") -> DataFrame:
     """``<key>, degree``: kept edges per key."""
     return kept.groupBy(key).agg(F.count(F.lit(1)).alias("degree"))
