@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.paths import ACTIONS, MAINNET, TRANSACTIONS
 from ..operators.interactions import RECEIPT, RECEIVER, SIGNER, count_edges, matched_records
+from ..session import materialize
 from ..sources.logs import log_table, require_files, window_rows, with_file_day
 
 # The daily profile's window: 30 days ending 2022-12-12.
@@ -30,9 +31,9 @@ def window_logs(spark: SparkSession, tables_dir: str, end_date, days: int, netwo
 
 
 def window_edges(spark: SparkSession, tables_dir: str, end_date, days: int, network: str = MAINNET) -> DataFrame:
-    """``actor, item, interactions`` of one window."""
+    """``actor, item, interactions`` of one window, materialized once for its several consumers."""
     tx, actions = window_logs(spark, tables_dir, end_date, days, network)
-    return count_edges(matched_records(tx, actions))
+    return materialize(count_edges(matched_records(tx, actions)))
 
 
 def daily_edges_ingest(spark: SparkSession, tables_dir: str, end_date=DEFAULT_END, days: int = DEFAULT_DAYS) -> DataFrame:

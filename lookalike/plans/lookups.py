@@ -13,6 +13,7 @@ from ..operators.indexing import encode_edges, side_ids
 from ..operators.interactions import source_edges
 from ..operators.pairs import blocked_pairs
 from ..operators.ranking import recommend_items, top_k_per_group
+from ..session import materialize
 from ..sources.logs import log_table, network_rows
 from ..sources.tables import read_table
 from .similarity import (
@@ -138,13 +139,15 @@ def code_hash_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("actor", F.coalesce(F.col("code_hash"), F.col("item")).alias("item"))
         .agg(F.sum("interactions").cast("bigint").alias("interactions"))
     )
-    return score_edges(mapped, EDGE_PERCENTILE, ITEM_PERCENTILE, None)
+    return score_edges(materialize(mapped), EDGE_PERCENTILE, ITEM_PERCENTILE, None)
 
 
 def action_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edges from the action log: predecessor account to executing receiver, distinct receipts."""
     actions = network_rows(log_table(spark, tables_dir, ACTIONS), ACTIONS)
-    return source_edges(actions, "receipt_predecessor_account_id", "receipt_receiver_account_id", "receipt_id")
+    return materialize(
+        source_edges(actions, "receipt_predecessor_account_id", "receipt_receiver_account_id", "receipt_id")
+    )
 
 
 def action_graph_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:

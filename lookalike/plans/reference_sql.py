@@ -461,6 +461,28 @@ UNION ALL
 SELECT 'action_receipt_actions' AS entity, blob_name, count(*) AS rows FROM action_receipt_actions
 WHERE starts_with(blob_name, '{ACT_PREFIX}') GROUP BY 2"""
 
+PURCHASE_SIMILARITY_SQL = """WITH tx AS (
+  SELECT DISTINCT 'c' || o_custkey AS actor, 'p' || l_partkey AS item, o_orderkey AS receipt_id
+  FROM orders JOIN lineitem ON l_orderkey = o_orderkey
+  WHERE CAST(o_orderdate AS DATE) BETWEEN DATE '1998-12-31' - 364 AND DATE '1998-12-31'),
+actions AS (
+  SELECT l_orderkey AS receipt_id FROM lineitem
+  WHERE CAST(l_shipdate AS DATE) BETWEEN DATE '1998-12-31' - 364 AND DATE '1998-12-31'),
+edges AS (
+  SELECT actor, item, count(*) AS interactions FROM tx
+  WHERE receipt_id IN (SELECT receipt_id FROM actions) GROUP BY actor, item),
+pop AS (SELECT item, count(*) AS actors FROM edges GROUP BY item),
+clean AS (
+  SELECT actor, item FROM edges
+  WHERE interactions <= (SELECT quantile_cont(interactions, 0.99) FROM edges)
+    AND item IN (SELECT item FROM pop WHERE actors <= (SELECT quantile_cont(actors, 0.999) FROM pop))
+    AND item NOT IN ('p1', 'p2', 'p3') AND actor <> item),
+deg AS (SELECT actor, item, count(*) OVER (PARTITION BY actor) AS degree FROM clean)
+SELECT a.actor AS actor_1, b.actor AS actor_2,
+       count(*) / (sqrt(a.degree) * sqrt(b.degree)) AS similarity
+FROM deg a JOIN deg b ON a.item = b.item
+GROUP BY a.actor, b.actor, a.degree, b.degree"""
+
 # Job name -> the statement of what it returns.
 STATEMENTS = {
     "daily_edges_ingest": DAILY_EDGES_INGEST_SQL,
@@ -518,4 +540,5 @@ STATEMENTS = {
     "streaming_similarity_refresh": SIMILARITY_FROM_EDGES_SQL,
     "streaming_trailing_window_similarity": STREAMING_TRAILING_WINDOW_SIMILARITY_SQL,
     "streaming_file_ingest": STREAMING_FILE_INGEST_SQL,
+    "purchase_similarity": PURCHASE_SIMILARITY_SQL,
 }

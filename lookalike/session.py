@@ -63,3 +63,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used for tables that feed several branches of one job (an edge table feeds
+    both thresholds, the popularity join and the scoring), so the upstream
+    scans and shuffles run once, and a lost executor never forces them again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
