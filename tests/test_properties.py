@@ -54,13 +54,35 @@ def test_duplicated_and_repartitioned_logs_change_nothing(spark, tiny, scratch):
 
 
 def _plan(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_scoring_plan_stays_in_the_jvm_and_pushes_filters(spark, tiny):
-    df = similarity.similarity_from_edges(spark, tiny)
-    plan = _plan(df)
+def _unpartitioned_windows(plan: str) -> list[str]:
+    """Window operators whose partition list is empty."""
+    return [line for line in plan.splitlines() if "Window [" in line and line.rstrip().endswith("], [], [")]
+
+
+def test_edge_scan_is_pruned_and_filtered(spark, tiny):
+    from lookalike.operators.interactions import count_edges, matched_records
+    from lookalike.plans.ingest import window_logs
+
+    import contextlib
+    import io
+
+    tx, actions = window_logs(spark, tiny, "2022-12-31", 92)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        count_edges(matched_records(tx, actions)).explain("formatted")
+    plan = out.getvalue()
+    assert "StringStartsWith(blob_name,mainnet/daily_data/transactions/)" in plan
+    assert "GreaterThanOrEqual(blob_name,mainnet/daily_data/transactions/2022-10-01)" in plan
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert schemas and not any("transaction_hash" in line or "args" in line for line in schemas)
+
+
+def test_scoring_plan_stays_in_the_jvm(spark, tiny):
+    plan = _plan(similarity.similarity_from_edges(spark, tiny))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
-    assert "StartsWith(blob_name" in plan or "StringStartsWith(blob_name" in plan
-    assert "Window [" not in plan or "partitionBy" in plan
+    assert not _unpartitioned_windows(plan)
