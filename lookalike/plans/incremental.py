@@ -2,13 +2,13 @@
 
 State lives in a folder (shared storage on a cluster), written in batches:
 
-* ``records/<batch>``: distinct (day, signer, receiver, receipt) records of the
-  transaction files of the batch's days, partitioned by ``day``;
-* ``receipts/<batch>``: distinct (day, receipt) of the action files;
+* ``records/<first>_<last>``: distinct (day, signer, receiver, receipt) records
+  of the transaction files of the batch's days, partitioned by ``day``;
+* ``receipts/<first>_<last>``: distinct (day, receipt) of the action files;
 * ``edges/<end day>``: the edge table of the window ending on that day.
 
-The first batch holds the whole starting window; each later batch holds one
-new day.  Advancing the window from day ``d-1`` to ``d`` adds day ``d`` and
+The first batch holds the whole starting window; each later batch holds the
+new day (or, when catching up over several days, all of them at once).  Advancing the window from day ``d-1`` to ``d`` adds day ``d`` and
 drops day ``d-D``.  An edge can change only if one of its records enters or
 leaves, or if the receipt of one of its records gains or loses an action day in
 the window, so only those affected pairs are recounted (distinct records across
@@ -58,6 +58,23 @@ class IncrementalEdges:
     def _folder(self, kind: str, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{kind}/{name}")
 
+    def _covered(self, day: dt.date) -> bool:
+        """Whether a committed batch already holds the file day ``day``."""
+        jvm = self.spark.sparkContext._jvm
+        base = jvm.org.apache.hadoop.fs.Path(f"{self.root}/receipts")
+        fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(base):
+            return False
+        for status in fs.listStatus(base):
+            first, _, last = status.getPath().getName().partition("_")
+            if first <= day.isoformat() <= last and self._folder("receipts", status.getPath().getName()).exists():
+                return True
+        return False
+
+    def _write_days(self, first: dt.date, last: dt.date) -> None:
+        """One batch holding the file days ``first``..``last``."""
+        self._write_batch(f"{first.isoformat()}_{last.isoformat()}", last, (last - first).days + 1)
+
     def _write_batch(self, name: str, end: dt.date, days: int) -> None:
         """Deduplicated records and receipts of the ``days`` file days ending on ``end``."""
         records = self._folder("records", name)
@@ -100,7 +117,9 @@ class IncrementalEdges:
     def start(self, end_day) -> DataFrame:
         """Compute the full window ending on ``end_day`` once; later days are merged."""
         end = as_date(end_day)
-        self._write_batch(f"window-{end.isoformat()}", end, self.days)
+        start, _ = trailing_window(end, self.days)
+        if not self._covered(end):
+            self._write_days(start, end)
         folder = self._folder("edges", end.isoformat())
         if not folder.exists():
             folder.write(window_edges(self.spark, self.tables_dir, end, self.days, self.network))
@@ -115,7 +134,8 @@ class IncrementalEdges:
         previous = self._folder("edges", (day - dt.timedelta(days=1)).isoformat())
         if not previous.exists():
             raise FileNotFoundError(f"no edge table for the window ending {day - dt.timedelta(days=1)}")
-        self._write_batch(f"day-{day.isoformat()}", day, 1)
+        if not self._covered(day):
+            self._write_days(day, day)
         leaving = day - dt.timedelta(days=self.days)
         start, _ = trailing_window(day, self.days)
         records = self._state("records", start, day)
@@ -145,7 +165,11 @@ class IncrementalEdges:
         """Start at ``first_end`` and advance one day at a time through ``last_end``."""
         current = as_date(first_end)
         out = self.start(current)
-        while current < as_date(last_end):
+        last = as_date(last_end)
+        if last > current and not self._covered(last):
+            # Catching up: the new days' files go into one batch, then merge day by day.
+            self._write_days(current + dt.timedelta(days=1), last)
+        while current < last:
             current += dt.timedelta(days=1)
             out = self.advance(current)
         return out
