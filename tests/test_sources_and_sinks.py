@@ -116,3 +116,12 @@ def test_settings_parsing(spark):
     assert load_profile(df, "good").days == 7
     with pytest.raises(InvalidSettingsError):
         load_profile(df, "bad")
+
+
+def test_json_documents_keep_every_field_as_text(spark, scratch):
+    store = DocumentStore(spark, scratch, fmt="json")
+    scores = spark.createDataFrame([("007", "NA", 0.0005)], "actor_1 string, actor_2 string, similarity double")
+    rows = store.replace_scores("sim", scores).collect()
+    assert [(r["wallet_1"], r["wallet_2"], r["similarity"]) for r in rows] == [("007", "NA", "0.0005")]
+    text = "".join(open(os.path.join(dp, f)).read() for dp, _, fs in os.walk(scratch) for f in fs if f.endswith(".json"))
+    assert '"similarity":"0.0005"' in text
