@@ -80,9 +80,11 @@ def _events(tx: DataFrame, actions: DataFrame) -> DataFrame:
 class StreamingEdgeCounts:
     """Edge counts kept current as transaction and action files arrive, in any order.
 
-    Each batch keeps only records and receipts never seen before; a new record
-    whose receipt has been seen, and an old record whose receipt arrives now,
-    each add one to their edge.  Edges are the sums of those deltas.
+    Spark's keyed state does the work: each log is deduplicated
+    (``dropDuplicates``), and a stream-stream join on the receipt emits every
+    distinct record exactly once, in the batch where its receipt is first seen
+    on both sides, whichever came first.  The sink only appends per-batch
+    count deltas; edges are their sums.
     """
 
     def __init__(self, spark: SparkSession, state_root: str):
@@ -93,37 +95,22 @@ class StreamingEdgeCounts:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.has(batch_id):
             return
-        batch = batch.persist()
-        tx = (
-            batch.where((F.col("kind") == "tx") & F.col(SIGNER).isNotNull() & F.col(RECEIVER).isNotNull())
-            .where(F.col("receipt").isNotNull())
-            .select(SIGNER, RECEIVER, F.col("receipt").alias(RECEIPT))
-            .distinct()
-        )
-        act = (
-            batch.where((F.col("kind") == "act") & F.col("receipt").isNotNull())
-            .select(F.col("receipt").alias("receipt_id"))
-            .distinct()
-        )
-        old_tx = self.state.read("records", RECORDS)
-        old_act = self.state.read("receipts", RECEIPTS)
-        new_tx = tx.join(old_tx, [SIGNER, RECEIVER, RECEIPT], "left_anti")
-        new_act = act.join(old_act, "receipt_id", "left_anti")
-        seen_act = old_act.unionByName(new_act)
-        now_matched = new_tx.join(seen_act, new_tx[RECEIPT] == seen_act["receipt_id"], "left_semi")
-        late_matched = old_tx.join(new_act, old_tx[RECEIPT] == new_act["receipt_id"], "left_semi")
-        delta = (
-            now_matched.unionByName(late_matched)
-            .groupBy(F.col(SIGNER).alias("actor"), F.col(RECEIVER).alias("item"))
-            .agg(F.count(F.lit(1)).alias("interactions"))
+        delta = batch.groupBy(F.col(SIGNER).alias("actor"), F.col(RECEIVER).alias("item")).agg(
+            F.count(F.lit(1)).alias("interactions")
         )
-        self.state.commit(batch_id, {"records": new_tx, "receipts": new_act, "edge_delta": delta})
-        batch.unpersist()
+        self.state.commit(batch_id, {"edge_delta": delta})
 
     def run(self, tx_folder: str, action_folder: str, end_date, days: int) -> None:
         tx = window_rows(log_stream(self.spark, tx_folder, TRANSACTIONS), TRANSACTIONS, end_date, days)
         act = window_rows(log_stream(self.spark, action_folder, ACTIONS), ACTIONS, end_date, days)
-        run_to_end(_events(tx, act), self.process, self.checkpoint)
+        records = (
+            tx.where(F.col(SIGNER).isNotNull() & F.col(RECEIVER).isNotNull() & F.col(RECEIPT).isNotNull())
+            .select(SIGNER, RECEIVER, RECEIPT)
+            .dropDuplicates()
+        )
+        receipts = act.where(F.col("receipt_id").isNotNull()).select("receipt_id").dropDuplicates()
+        matched = records.join(receipts, records[RECEIPT] == receipts["receipt_id"], "inner")
+        run_to_end(matched.select(SIGNER, RECEIVER), self.process, self.checkpoint)
 
     def edges(self) -> DataFrame:
         deltas = self.state.read("edge_delta", EDGE_DELTA)
@@ -131,7 +118,12 @@ class StreamingEdgeCounts:
 
 
 class StreamingReceiverPopularity:
-    """Running distinct signers and distinct transactions per receiver."""
+    """Running distinct signers and distinct transactions per receiver.
+
+    One ``dropDuplicates`` over (receiver, kind, value) keeps each signer and
+    each transaction of a receiver once across all batches; the sink appends
+    per-batch counts of the new ones.
+    """
 
     def __init__(self, spark: SparkSession, state_root: str):
         self.spark = spark
@@ -141,64 +133,74 @@ class StreamingReceiverPopularity:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.has(batch_id):
             return
-        rows = batch.where(F.col(RECEIVER).isNotNull()).persist()
-        users = rows.where(F.col(SIGNER).isNotNull()).select(RECEIVER, SIGNER).distinct()
-        hashes = rows.select(RECEIVER, "transaction_hash").distinct()
-        new_users = users.join(self.state.read("users", f"{RECEIVER} string, {SIGNER} string"), [RECEIVER, SIGNER], "left_anti")
-        new_hashes = hashes.join(
-            self.state.read("hashes", f"{RECEIVER} string, transaction_hash string"), [RECEIVER, "transaction_hash"], "left_anti"
+        delta = batch.groupBy(RECEIVER).agg(
+            F.count_if(F.col("kind") == "signer").alias("users"),
+            F.count_if(F.col("kind") == "transaction").alias("transactions"),
         )
-        self.state.commit(batch_id, {"users": new_users, "hashes": new_hashes})
-        rows.unpersist()
+        self.state.commit(batch_id, {"delta": delta})
 
     def run(self, tx_folder: str) -> None:
         tx = _mainnet_daily(log_stream(self.spark, tx_folder, TRANSACTIONS), TRANSACTIONS)
-        run_to_end(tx, self.process, self.checkpoint)
+        tagged = tx.where(F.col(RECEIVER).isNotNull()).select(
+            RECEIVER,
+            F.explode(
+                F.array(
+                    F.struct(F.lit("signer").alias("kind"), F.col(SIGNER).alias("value")),
+                    F.struct(F.lit("transaction").alias("kind"), F.col("transaction_hash").alias("value")),
+                )
+            ).alias("t"),
+        ).select(RECEIVER, "t.kind", "t.value")
+        fresh = tagged.where(F.col("value").isNotNull()).dropDuplicates([RECEIVER, "kind", "value"])
+        run_to_end(fresh, self.process, self.checkpoint)
 
     def popularity(self) -> DataFrame:
-        users = self.state.read("users", f"{RECEIVER} string, {SIGNER} string").groupBy(RECEIVER).agg(
-            F.count(F.lit(1)).alias("users")
-        )
-        txs = self.state.read("hashes", f"{RECEIVER} string, transaction_hash string").groupBy(RECEIVER).agg(
-            F.count(F.lit(1)).alias("transactions")
-        )
-        return txs.join(users, RECEIVER, "left").select(
-            F.col(RECEIVER).alias("receiver"), F.coalesce(F.col("users"), F.lit(0)).alias("users"), "transactions"
+        deltas = self.state.read("delta", f"{RECEIVER} string, users bigint, transactions bigint")
+        return deltas.groupBy(F.col(RECEIVER).alias("receiver")).agg(
+            F.sum("users").cast("bigint").alias("users"), F.sum("transactions").cast("bigint").alias("transactions")
         )
 
 
 class StreamingBotAlerts:
-    """Signers with at least ``threshold`` distinct transactions in one clock hour of block time."""
+    """Signers with at least ``threshold`` distinct transactions in one clock hour of block time.
+
+    Copies of a transaction are dropped by keyed state bounded with an
+    event-time watermark (``lateness``), so an hour's state is released once
+    no copy of its transactions can still arrive.
+    """
 
-    def __init__(self, spark: SparkSession, state_root: str, threshold: int = 3):
+    def __init__(self, spark: SparkSession, state_root: str, threshold: int = 3, lateness: str = "7 days"):
         self.spark = spark
         self.threshold = threshold
+        self.lateness = lateness
         self.state = BatchTables(spark, f"{state_root}/state")
         self.checkpoint = f"{state_root}/checkpoint"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.has(batch_id):
             return
-        hourly = (
-            batch.where(F.col(SIGNER).isNotNull())
+        delta = batch.groupBy("signer", F.col("window_start").cast("timestamp_ntz").alias("window_start")).agg(
+            F.count(F.lit(1)).alias("transactions")
+        )
+        self.state.commit(batch_id, {"delta": delta})
+
+    def run(self, tx_folder: str) -> None:
+        tx = _mainnet_daily(log_stream(self.spark, tx_folder, TRANSACTIONS), TRANSACTIONS)
+        signed = (
+            tx.where(F.col(SIGNER).isNotNull())
             .select(
                 F.col(SIGNER).alias("signer"),
-                F.date_trunc("hour", F.col("block_timestamp")).cast("timestamp_ntz").alias("window_start"),
                 "transaction_hash",
+                F.col("block_timestamp").cast("timestamp").alias("event_time"),
             )
-            .distinct()
+            .withWatermark("event_time", self.lateness)
+            .withColumn("window_start", F.window("event_time", "1 hour").start)
+            .dropDuplicates(["signer", "transaction_hash", "event_time"])
         )
-        seen = self.state.read("signed", "signer string, window_start timestamp_ntz, transaction_hash string")
-        fresh = hourly.join(seen, ["signer", "window_start", "transaction_hash"], "left_anti")
-        self.state.commit(batch_id, {"signed": fresh})
-
-    def run(self, tx_folder: str) -> None:
-        tx = _mainnet_daily(log_stream(self.spark, tx_folder, TRANSACTIONS), TRANSACTIONS)
-        run_to_end(tx, self.process, self.checkpoint)
+        run_to_end(signed, self.process, self.checkpoint)
 
     def alerts(self) -> DataFrame:
-        signed = self.state.read("signed", "signer string, window_start timestamp_ntz, transaction_hash string")
-        counts = signed.groupBy("signer", "window_start").agg(F.count(F.lit(1)).alias("transactions"))
+        deltas = self.state.read("delta", "signer string, window_start timestamp_ntz, transactions bigint")
+        counts = deltas.groupBy("signer", "window_start").agg(F.sum("transactions").cast("bigint").alias("transactions"))
         return counts.where(F.col("transactions") >= self.threshold)
 
 
@@ -257,8 +259,11 @@ class DailyEdgesWithCutoff:
     """Edges per block day; a row whose file day is more than ``max_delay_days`` after
     its block day is late: it is dropped and counted, never reopening a closed day.
 
-    A day is final once a file ``max_delay_days + 1`` days later has been seen.
-    Records match a receipt present anywhere in ``receipts`` (a static table).
+    Records are deduplicated by keyed state under an event-time watermark of
+    ``max_delay_days + 1`` days, so a day's state is released once its cutoff
+    has passed.  A day is final once a file ``max_delay_days + 1`` days later
+    has been seen.  Records match a receipt present anywhere in ``receipts``
+    (a static table).
     """
 
     def __init__(self, spark: SparkSession, state_root: str, receipts: DataFrame, max_delay_days: int = 1):
@@ -271,22 +276,32 @@ class DailyEdgesWithCutoff:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.has(batch_id):
             return
-        rows = batch.where(F.col("file_day").isNotNull()).withColumn("day", F.to_date("block_timestamp")).persist()
-        late = F.datediff("file_day", "day") > self.max_delay
-        kept = (
-            rows.where(~late & F.col(SIGNER).isNotNull() & F.col(RECEIVER).isNotNull() & F.col(RECEIPT).isNotNull())
-            .select("day", SIGNER, RECEIVER, RECEIPT)
-            .distinct()
-        )
-        seen = self.state.read("records", f"day date, {RECORDS}")
-        fresh = kept.join(seen, ["day", SIGNER, RECEIVER, RECEIPT], "left_anti")
-        progress = rows.agg(F.count_if(late).alias("late_rows"), F.max("file_day").alias("max_file_day"))
+        batch = batch.persist()
+        progress = batch.agg(F.count_if("late").alias("late_rows"), F.max("file_day").alias("max_file_day"))
+        fresh = batch.where(~F.col("late") & F.col("day").isNotNull()).select("day", SIGNER, RECEIVER, RECEIPT)
         self.state.commit(batch_id, {"records": fresh, "progress": progress})
-        rows.unpersist()
+        batch.unpersist()
 
     def run(self, tx_folder: str) -> None:
         tx = _mainnet_daily(log_stream(self.spark, tx_folder, TRANSACTIONS), TRANSACTIONS)
-        run_to_end(tx, self.process, self.checkpoint)
+        rows = (
+            tx.where(F.col("file_day").isNotNull())
+            .withColumn("event_time", F.col("block_timestamp").cast("timestamp"))
+            .withColumn("day", F.to_date("block_timestamp"))
+            .withColumn("late", F.datediff("file_day", "day") > self.max_delay)
+        )
+        usable = F.col(SIGNER).isNotNull() & F.col(RECEIVER).isNotNull() & F.col(RECEIPT).isNotNull()
+        rows = rows.withWatermark("event_time", f"{self.max_delay + 1} days")
+        cols = ["event_time", "file_day", "day", SIGNER, RECEIVER, RECEIPT, "late"]
+        kept = rows.where(~F.col("late") & usable).select(*cols).dropDuplicates(
+            ["day", SIGNER, RECEIVER, RECEIPT, "event_time"]
+        )
+        # Late or unusable rows are only counted, never deduplicated or kept.
+        other = rows.where(F.col("late") | ~usable).select(
+            "event_time", "file_day", F.lit(None).cast("date").alias("day"), SIGNER, RECEIVER, RECEIPT, "late"
+        )
+        keyed = kept.unionByName(other)
+        run_to_end(keyed, self.process, self.checkpoint)
 
     def late_rows(self) -> DataFrame:
         return self.state.read("progress", "late_rows bigint, max_file_day date").agg(
@@ -300,7 +315,7 @@ class DailyEdgesWithCutoff:
         return records.select("day").distinct().where(F.date_add(F.col("day"), self.max_delay + 1) <= last)
 
     def edges(self) -> DataFrame:
-        records = self.state.read("records", f"day date, {RECORDS}")
+        records = self.state.read("records", f"day date, {RECORDS}").distinct()
         matched = records.join(self.receipts, records[RECEIPT] == self.receipts["receipt_id"], "left_semi")
         return matched.groupBy("day", F.col(SIGNER).alias("actor"), F.col(RECEIVER).alias("item")).agg(
             F.count(F.lit(1)).alias("interactions")
@@ -308,7 +323,12 @@ class DailyEdgesWithCutoff:
 
 
 class WindowedRecords:
-    """Deduplicated records and receipts by file day, for windows that slide with the data."""
+    """Deduplicated records and receipts by file day, for windows that slide with the data.
+
+    One ``dropDuplicates`` over the tagged union of both logs keeps each
+    (file day, record) and (file day, receipt) once; the sink appends the new
+    ones per batch.
+    """
 
     def __init__(self, spark: SparkSession, state_root: str):
         self.spark = spark
@@ -318,27 +338,19 @@ class WindowedRecords:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.has(batch_id):
             return
-        batch = batch.where(F.col("file_day").isNotNull()).persist()
-        tx = (
-            batch.where((F.col("kind") == "tx") & F.col(SIGNER).isNotNull() & F.col(RECEIVER).isNotNull())
-            .where(F.col("receipt").isNotNull())
-            .select("file_day", SIGNER, RECEIVER, F.col("receipt").alias(RECEIPT))
-            .distinct()
-        )
-        act = (
-            batch.where((F.col("kind") == "act") & F.col("receipt").isNotNull())
-            .select("file_day", F.col("receipt").alias("receipt_id"))
-            .distinct()
-        )
-        new_tx = tx.join(self.state.read("records", f"file_day date, {RECORDS}"), ["file_day", SIGNER, RECEIVER, RECEIPT], "left_anti")
-        new_act = act.join(self.state.read("receipts", "file_day date, receipt_id string"), ["file_day", "receipt_id"], "left_anti")
-        self.state.commit(batch_id, {"records": new_tx, "receipts": new_act})
+        batch = batch.persist()
+        records = batch.where(F.col("kind") == "tx").select("file_day", SIGNER, RECEIVER, F.col("receipt").alias(RECEIPT))
+        receipts = batch.where(F.col("kind") == "act").select("file_day", F.col("receipt").alias("receipt_id"))
+        self.state.commit(batch_id, {"records": records, "receipts": receipts})
         batch.unpersist()
 
     def run(self, tx_folder: str, action_folder: str) -> None:
         tx = _mainnet_daily(log_stream(self.spark, tx_folder, TRANSACTIONS), TRANSACTIONS)
         act = _mainnet_daily(log_stream(self.spark, action_folder, ACTIONS), ACTIONS)
-        run_to_end(_events(tx, act), self.process, self.checkpoint)
+        events = _events(tx, act).where(F.col("file_day").isNotNull() & F.col("receipt").isNotNull())
+        usable = (F.col("kind") == "act") | (F.col(SIGNER).isNotNull() & F.col(RECEIVER).isNotNull())
+        fresh = events.where(usable).dropDuplicates(["kind", "file_day", SIGNER, RECEIVER, "receipt"])
+        run_to_end(fresh, self.process, self.checkpoint)
 
     def last_day(self):
         return self.state.read("records", f"file_day date, {RECORDS}").agg(F.max("file_day")).first()[0]
