@@ -208,8 +208,9 @@ class BoundedReceiptMatch:
     """Transactions matched to actions executed within ``horizon`` of them, by a stream-stream join.
 
     Both sides carry an event-time watermark (``lateness``), so Spark drops join
-    state once no later row can match it; matched records are then counted
-    once each through exactly-once batch state.
+    state once no later row can match it; a record matched by several actions
+    is kept once by keyed state under the same watermark, and the sink appends
+    per-batch counts.
     """
 
     def __init__(self, spark: SparkSession, state_root: str, horizon: str = "24 hours", lateness: str = "3 days"):
@@ -222,11 +223,7 @@ class BoundedReceiptMatch:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.has(batch_id):
             return
-        matched = batch.where(F.col(SIGNER).isNotNull() & F.col(RECEIVER).isNotNull()).select(
-            SIGNER, RECEIVER, RECEIPT
-        ).distinct()
-        seen = self.state.read("records", RECORDS)
-        self.state.commit(batch_id, {"records": matched.join(seen, [SIGNER, RECEIVER, RECEIPT], "left_anti")})
+        self.state.commit(batch_id, {"records": batch.select(SIGNER, RECEIVER, RECEIPT)})
 
     def run(self, tx_folder: str, action_folder: str) -> None:
         tx = (
@@ -246,10 +243,16 @@ class BoundedReceiptMatch:
             & (act["act_time"] >= tx["tx_time"])
             & (act["act_time"] <= tx["tx_time"] + F.expr(f"INTERVAL {self.horizon}"))
         )
-        run_to_end(tx.join(act, cond, "inner"), self.process, self.checkpoint)
+        matched = (
+            tx.join(act, cond, "inner")
+            .where(F.col(SIGNER).isNotNull() & F.col(RECEIVER).isNotNull())
+            .select(SIGNER, RECEIVER, RECEIPT, "tx_time")
+            .dropDuplicates([SIGNER, RECEIVER, RECEIPT, "tx_time"])
+        )
+        run_to_end(matched, self.process, self.checkpoint)
 
     def edges(self) -> DataFrame:
-        records = self.state.read("records", RECORDS)
+        records = self.state.read("records", RECORDS).distinct()
         return records.groupBy(F.col(SIGNER).alias("actor"), F.col(RECEIVER).alias("item")).agg(
             F.count(F.lit(1)).alias("interactions")
         )
