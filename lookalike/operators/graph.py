@@ -1,6 +1,6 @@
 """Graph algorithms as iterated DataFrame joins and aggregations.
 
-Each round is checkpointed (to the shared checkpoint folder), which both cuts
+Each round is written as a table (in the shared checkpoint folder), which both cuts
 the lineage that iteration would otherwise grow without bound and lets a lost
 executor cost at most one round.  Per-node work is always an aggregation with
 map-side combining or a join that AQE can split when one node is a hub; no
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, materialize
 
 
 def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -61,9 +61,9 @@ def _is_star_forest(e: DataFrame) -> bool:
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
     """``node, component, size``: the component is its smallest node (in the key's order)."""
     checkpoint_root(edges.sparkSession)
-    e = _undirected(edges, src, dst).checkpoint(eager=True)
+    e = materialize(_undirected(edges, src, dst))
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        e = materialize(_small_star(_large_star(e)))
         if _is_star_forest(e):
             break
     else:
@@ -97,14 +97,13 @@ def pagerank(
         .distinct()
     )
     out_deg = e.groupBy("u").agg(F.count(F.lit(1)).alias("out"))
-    weighted = e.join(out_deg, "u").select("u", "v", (F.lit(1.0) / F.col("out")).alias("w")).checkpoint(eager=True)
-    nodes = (
+    weighted = materialize(e.join(out_deg, "u").select("u", "v", (F.lit(1.0) / F.col("out")).alias("w")))
+    nodes = materialize(
         e.select(F.col("u").alias("node"))
         .unionByName(e.select(F.col("v").alias("node")))
         .distinct()
         .join(out_deg.select(F.col("u").alias("node"), F.lit(True).alias("has_out")), "node", "left")
         .select("node", F.col("has_out").isNull().alias("dangling"))
-        .checkpoint(eager=True)
     )
     n = nodes.count()
     if n == 0:
@@ -119,10 +118,10 @@ def pagerank(
         )
         dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).scalar()
         new_rank = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + dangling / F.lit(n))
-        ranks = (
-            ranks.join(contrib, "node", "left")
-            .select("node", "dangling", new_rank.alias("rank"), F.col("rank").alias("previous"))
-            .checkpoint(eager=True)
+        ranks = materialize(
+            ranks.join(contrib, "node", "left").select(
+                "node", "dangling", new_rank.alias("rank"), F.col("rank").alias("previous")
+            )
         )
         moved = ranks.agg(F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank"))).first()[0]
         ranks = ranks.drop("previous")
@@ -148,7 +147,7 @@ def label_propagation(
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"), "w"))
     nodes = both.select(F.col("u").alias("node")).distinct()
     links = both.unionByName(nodes.select(F.col("node").alias("u"), F.col("node").alias("v"), F.lit(1.0).alias("w")))
-    links = links.groupBy("u", "v").agg(F.max("w").alias("w")).checkpoint(eager=True)
+    links = materialize(links.groupBy("u", "v").agg(F.max("w").alias("w")))
     labels = nodes.select("node", F.col("node").alias("label"))
     for _ in range(rounds):
         votes = (
@@ -157,12 +156,11 @@ def label_propagation(
             .agg(F.sum("w").alias("score"))
         )
         best = votes.groupBy("node").agg(F.max("score").alias("top"))
-        labels = (
+        labels = materialize(
             votes.join(best, "node")
             .where(F.col("score") >= F.col("top") - F.lit(1e-12))
             .groupBy("node")
             .agg(F.min("label").alias("label"))
-            .checkpoint(eager=True)
         )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("community"), "size")

@@ -1,8 +1,8 @@
 """Session settings and the shared work folder.
 
-Jobs in this package cut long lineage with ``DataFrame.checkpoint()`` and keep
-intermediate tables (document collections, streaming progress) under the folder
-that the cluster names in ``spark.checkpoint.dir``.  On a cluster that folder
+Jobs in this package cut long lineage by writing tables (``materialize``) and
+keep intermediate tables (document collections, streaming progress) under the
+folder that the cluster names in ``spark.checkpoint.dir``.  On a cluster that folder
 must be shared storage (HDFS, S3, GCS, ...).  Only in local mode, where every
 task runs on this machine, do we create a fresh temporary folder when the
 setting is missing.
@@ -24,7 +24,6 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -67,11 +66,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     Used for tables that feed several branches of one job (an edge table feeds
-    both thresholds, the popularity join and the scoring), so the upstream
-    scans and shuffles run once, and a lost executor never forces them again.
+    both thresholds, the popularity join and the scoring) and for the state of
+    iterative jobs.  Writing a table computes its input once (an RDD checkpoint
+    would compute it twice unless cached), cuts the lineage, and survives the
+    loss of any executor.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    location = work_folder(spark, "table")
+    df.write.parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
