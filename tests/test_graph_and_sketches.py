@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from lookalike.operators.graph import connected_components, label_propagation, pagerank

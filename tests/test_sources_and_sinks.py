@@ -6,7 +6,6 @@ Account names, receipts and settings below are made up for the tests.
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from lookalike.functions.scores import parse_score, score_text
 from lookalike.sinks.documents import DocumentStore
