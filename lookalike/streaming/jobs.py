@@ -116,6 +116,12 @@ class StreamingEdgeCounts:
         deltas = self.state.read("edge_delta", EDGE_DELTA)
         return deltas.groupBy("actor", "item").agg(F.sum("interactions").cast("bigint").alias("interactions"))
 
+    def compact(self) -> None:
+        """Fold the per-batch deltas into one table of current edge counts."""
+        self.state.compact("edge_delta", EDGE_DELTA, lambda rows: rows.groupBy("actor", "item").agg(
+            F.sum("interactions").cast("bigint").alias("interactions")
+        ))
+
 
 class StreamingReceiverPopularity:
     """Running distinct signers and distinct transactions per receiver.

@@ -7,6 +7,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from lookalike.functions.scores import parse_score, score_text
 from lookalike.sinks.documents import DocumentStore
 from lookalike.sinks.versioned import VersionedFolder
@@ -140,3 +142,22 @@ def test_csv_export_round_trips_awkward_ids(spark, scratch):
         next(os.path.join(dp, f) for dp, _, fs in os.walk(target) for f in fs if f.endswith(".csv") and os.path.getsize(os.path.join(dp, f)))
     ).readline()
     assert first_line.strip() == "signer_account_id,receiver_account_id,interactions_num"
+
+
+def test_batch_state_compaction_keeps_the_result(spark, scratch):
+    from lookalike.streaming.state import BatchTables
+
+    state = BatchTables(spark, os.path.join(scratch, "state"))
+    schema = "k string, n bigint"
+    state.commit(0, {"d": spark.createDataFrame([("a", 1), ("b", 2)], schema)})
+    state.commit(1, {"d": spark.createDataFrame([("a", 3)], schema)})
+
+    def totals():
+        return sorted(map(tuple, state.read("d", schema).groupBy("k").sum("n").collect()))
+
+    before = totals()
+    state.compact("d", schema, lambda rows: rows.groupBy("k").agg(F.sum("n").cast("bigint").alias("n")))
+    assert totals() == before == [("a", 4), ("b", 2)]
+    assert state.read("d", schema).count() == 2
+    state.commit(2, {"d": spark.createDataFrame([("c", 5)], schema)})
+    assert totals() == [("a", 4), ("b", 2), ("c", 5)]
