@@ -32,6 +32,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
     builder = SparkSession.builder.master(master).appName("lookalike")
     settings = dict(RECOMMENDED_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # In local mode every task runs inside the driver; Spark's 1g default spills early.
+        settings["spark.driver.memory"] = "8g"
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
