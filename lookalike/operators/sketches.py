@@ -62,17 +62,14 @@ def minhash_candidates(
     ``1 - (1 - J^rows)^bands``; binary cosine >= 0.8 implies J >= 0.64, which
     the defaults catch with probability above 0.99.
     """
-    hashes = bands * rows
     edges = kept.select("actor", "item").distinct()
-    signature = (
-        edges.select("actor", "item", F.explode(F.sequence(F.lit(0), F.lit(hashes - 1))).alias("j"))
-        .groupBy("actor", "j")
-        .agg(F.min(F.xxhash64(F.col("item"), F.col("j"))).alias("h"))
-    )
+    # Hash function j = band * rows + r; one row per (edge, band), the band's
+    # minimums taken as separate aggregates.
+    per_band = edges.select("actor", "item", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"))
     buckets = (
-        signature.groupBy("actor", (F.col("j") / F.lit(rows)).cast("int").alias("band"))
-        .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("j", "h")))).alias("sig"))
-        .select("actor", F.xxhash64("band", "sig").alias("bucket"))
+        per_band.groupBy("actor", "band")
+        .agg(*[F.min(F.xxhash64(F.col("item"), F.col("band") * rows + r)).alias(f"h{r}") for r in range(rows)])
+        .select("actor", F.xxhash64("band", *[f"h{r}" for r in range(rows)]).alias("bucket"))
     )
     pairs = blocked_pairs(buckets, "bucket", "actor", block_size=block_size)
     return pairs.where(F.col("actor_1") < F.col("actor_2")).select("actor_1", "actor_2").distinct()
