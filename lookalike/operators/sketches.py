@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .pairs import DEFAULT_BLOCK_SIZE, blocked_pairs, degrees
+from .pairs import DEFAULT_BLOCK_SIZE, blocked_join, blocked_pairs, degrees
 
 # lg of the register count: relative error ~0.8% (14) and ~0.1% (20).
 DEFAULT_LG_K = 14
@@ -78,7 +78,10 @@ def minhash_candidates(
 def exact_cosine(pairs: DataFrame, kept: DataFrame) -> DataFrame:
     """Exact binary cosine of the given actor pairs over the kept edges."""
     edges = kept.select("actor", "item").distinct()
-    first = pairs.join(edges.withColumnRenamed("actor", "actor_1"), "actor_1")
+    # A wallet with many candidates and many items fans out on both sides: block it.
+    first = blocked_join(
+        pairs.select("actor_1", "actor_2"), edges.withColumnRenamed("actor", "actor_1"), "actor_1", "actor_2", "item"
+    )
     shared = (
         first.join(edges.withColumnRenamed("actor", "actor_2"), ["actor_2", "item"], "left_semi")
         .groupBy("actor_1", "actor_2")
