@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from ..sources.tables import read_table
+from .scratch import Scratch
 
 PERCENT = 80
 CLASSES = 1 << 14  # of words, by hash; rarity is counted by class so that its table has a fixed size
@@ -40,11 +41,11 @@ def _words(line: Column | str) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, row_key, line_no, line`` of every line that may hold a word."""
+    """``doc_id, row_key, line_no, line`` of every line with a word."""
     parts = docs.where(F.length("text") > 0).select(
         "doc_id", _row_key().alias("row_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    return parts.where(F.col("line") != "")
+    return parts.where(F.col("line").rlike(r"\S"))
 
 
 def rarity_ranks(docs: DataFrame) -> Column:
@@ -57,8 +58,12 @@ def rarity_ranks(docs: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
 
 
-def word_sets(docs: DataFrame) -> DataFrame:
-    """Each line's words as sorted numbers, the rarest first, with the set's id, size and summary."""
+def word_sets(docs: DataFrame, percent: int) -> DataFrame:
+    """For each line its set of words: id, size, a 64-bit summary and the rarest words.
+
+    Words are numbers that sort by rarity.  No filter follows the sorting, as it
+    would be pushed below and the words worked out twice.
+    """
     ranks = rarity_ranks(docs)
 
     def number(word: Column) -> Column:
@@ -66,11 +71,17 @@ def word_sets(docs: DataFrame) -> DataFrame:
         rank = F.element_at(ranks, (F.pmod(code, F.lit(CLASSES)) + 1).cast("int"))
         return F.shiftleft(rank, 48).bitwiseOR(F.shiftrightunsigned(code, 16))
 
-    numbered = _lines(docs).select(
-        "doc_id", "row_key", "line_no", F.sort_array(F.array_distinct(F.transform(_words("line"), number))).alias("words")
-    )
-    return numbered.where(F.size("words") > 0).select(
-        "doc_id", "row_key", "line_no", F.xxhash64("words").alias("set_id"), "words"
+    words = F.sort_array(F.array_distinct(F.transform(_words("line"), number)))
+    size = F.size("words")
+    prefix = F.floor((100 - percent) * size / 100).cast("int") + 1
+    return _lines(docs).select("doc_id", "row_key", "line_no", words.alias("words")).select(
+        "doc_id",
+        "row_key",
+        "line_no",
+        F.xxhash64("words").alias("set_id"),
+        size.alias("n"),
+        _summary("words").alias("bits"),
+        F.slice("words", F.lit(1), prefix).alias("prefix"),
     )
 
 
@@ -82,10 +93,29 @@ def _summary(words: Column | str) -> Column:
     )
 
 
-def _matching(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The later sets (``later``) of the pairs ``later, earlier`` that are similar indeed."""
+def _may_match(a: str, b: str, percent: int) -> Column:
+    """Neither set can have too many words that the other lacks."""
+    n_a, n_b, bits_a, bits_b = (F.col(c) for c in (f"{a}n", f"{b}n", f"{a}bits", f"{b}bits"))
+    fits = 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
+    for x, y, n in ((bits_a, bits_b, n_a), (bits_b, bits_a, n_b)):
+        fits &= 100 * F.bit_count(x.bitwiseAND(F.bitwise_not(y))) <= (100 - percent) * n
+    return fits
+
+
+def _matching(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """The later sets (``later``) of the pairs ``later, earlier`` that are similar indeed.
+
+    The words come from the sets' first lines, which are read again for these pairs only.
+    """
+    ends = pairs.select(F.col("later").alias("set_id")).unionByName(pairs.select(F.col("earlier").alias("set_id")))
+    wanted = firsts.select("set_id", "first.*").join(ends.distinct(), "set_id", "left_semi")
+    lines = (
+        _lines(docs)
+        .join(wanted, ["row_key", "line_no"])
+        .select("set_id", F.array_distinct(_words("line")).alias("words"))
+    )
     for side in ("later", "earlier"):
-        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("words").alias(f"words_{side}")), side)
+        pairs = pairs.join(lines.select(F.col("set_id").alias(side), F.col("words").alias(f"words_{side}")), side)
     shared = F.size(F.array_intersect("words_later", "words_earlier"))
     union = F.size("words_later") + F.size("words_earlier") - shared
     return pairs.where(100 * shared >= percent * union).select("later").distinct()
@@ -93,61 +123,53 @@ def _matching(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``row_key, line_no`` of every line that goes."""
-    lines = materialize(word_sets(docs))
-    place = F.struct("doc_id", "line_no")
-    firsts = materialize(lines.groupBy("set_id").agg(F.min(place).alias("first")))
-    length = F.size("words")
-    prefix = F.floor((100 - percent) * length / 100).cast("int") + 1
-    own = lines.join(firsts, "set_id").where(place == F.col("first"))
-    entries = own.select(
-        "set_id", "first", length.alias("n"), _summary("words").alias("bits"),
-        F.posexplode(F.slice("words", F.lit(1), prefix)).alias("at", "word"),
+    scratch = Scratch()
+    lines = scratch.write(word_sets(docs, percent))
+    place = F.struct("doc_id", "line_no", "row_key")
+    firsts = scratch.write(
+        lines.groupBy("set_id").agg(
+            F.min(place).alias("first"), *[F.any_value(c).alias(c) for c in ("n", "bits", "prefix")]
+        )
+    )
+    entries = firsts.select(
+        "set_id", F.col("first.doc_id").alias("doc"), F.col("first.line_no").alias("line"), "n", "bits",
+        F.posexplode("prefix").alias("at", "word"),
     )
     by_word = Window.partitionBy("word")
-    shared = materialize(
-        entries.withColumn("head", F.min(F.struct("first", "set_id", "n", "bits")).over(by_word))
-        .withColumn("tail", F.max("first").over(by_word))
-        .where(F.col("head.first") < F.col("tail"))
-        .drop("tail")
+    earliest = F.struct("doc", "line", "set_id", "n", "bits")
+    shared = scratch.write(
+        entries.withColumn("head", F.min(earliest).over(by_word))
+        .withColumn("last", F.max("set_id").over(by_word))
+        .withColumn("least", F.min("set_id").over(by_word))
+        .where(F.col("least") != F.col("last"))
+        .drop("least", "last")
     )
-
-    def may_match(a: str, b: str) -> Column:
-        """Neither set can have too many words that the other lacks."""
-        n_a, n_b, bits_a, bits_b = (F.col(c) for c in (f"{a}n", f"{b}n", f"{a}bits", f"{b}bits"))
-        lacks = [(bits_a, bits_b, n_a), (bits_b, bits_a, n_b)]
-        fits = 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
-        for x, y, n in lacks:
-            fits &= 100 * F.bit_count(x.bitwiseAND(F.bitwise_not(y))) <= (100 - percent) * n
-        return fits
-
-    heads = (
-        shared.where((F.col("head.first") < F.col("first")) & may_match("", "head."))
+    heads = scratch.write(
+        shared.where((F.struct("head.doc", "head.line") < F.struct("doc", "line")) & _may_match("", "head.", percent))
         .select(F.col("set_id").alias("later"), F.col("head.set_id").alias("earlier"))
         .distinct()
     )
-    members = shared.select("set_id").distinct()
-    sets = materialize(own.join(members, "set_id", "left_semi").dropDuplicates(["set_id"]).select("set_id", "words"))
-    settled = materialize(_matching(heads, sets, percent))
+    settled = scratch.write(_matching(docs, heads, firsts, percent))
     standing = shared.join(settled.withColumnRenamed("later", "set_id"), "set_id", "left_anti").alias("x")
     rest = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-    before = F.least("x.at", "y.at")
-    pairs = (
+    pairs = scratch.write(
         standing.join(shared.alias("y"), F.col("x.word") == F.col("y.word"))
-        .where(F.col("y.first") < F.col("x.first"))
+        .where(F.struct("y.doc", "y.line") < F.struct("x.doc", "x.line"))
         .where(F.col("y.set_id") != F.col("x.head.set_id"))
-        .where(may_match("x.", "y."))
-        .where((100 + percent) * (rest + before) >= percent * (F.col("x.n") + F.col("y.n")))
+        .where(_may_match("x.", "y.", percent))
+        .where((100 + percent) * (rest + F.least("x.at", "y.at")) >= percent * (F.col("x.n") + F.col("y.n")))
         .select(F.col("x.set_id").alias("later"), F.col("y.set_id").alias("earlier"))
         .distinct()
     )
-    similar = settled.unionByName(_matching(pairs, sets, percent)).distinct()
-    judged = lines.select("doc_id", "row_key", "line_no", "set_id").join(firsts, "set_id")
-    again = judged.where(F.col("first") < place).select("row_key", "line_no")
-    return again.unionByName(
-        judged.where(F.col("first") == place)
-        .join(similar.withColumnRenamed("later", "set_id"), "set_id", "left_semi")
-        .select("row_key", "line_no")
+    similar = scratch.write(settled.unionByName(_matching(docs, pairs, firsts, percent)).distinct())
+    verdicts = firsts.select("set_id", "first").join(
+        similar.select(F.col("later").alias("set_id"), F.lit(True).alias("similar")), "set_id", "left"
     )
+    judged = lines.select("doc_id", "row_key", "line_no", "set_id").join(verdicts, "set_id")
+    later = F.struct("first.doc_id", "first.line_no") < F.struct("doc_id", "line_no")
+    gone = materialize(judged.where(later | F.col("similar")).select("row_key", "line_no"))
+    scratch.remove(lines, firsts, shared, heads, settled, pairs, similar)
+    return gone
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
