@@ -40,6 +40,7 @@ CLASS_BITS = 20
 FREQUENT_SHARE = 2000  # a shingle is frequent when more than one in so many documents has it
 FEWEST_FREQUENT = 20
 BUCKETS = 64
+COUNTED_TOGETHER = 2_000_000
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -89,18 +90,27 @@ def most_different(n: np.ndarray, percent: int) -> np.ndarray:
     return ((100 - percent) * n) // percent
 
 
+def _set_ids(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash that equal sets share."""
+    return mix(_sum_by_text(mix(shingles), counts) + counts.astype(np.uint64)).view(np.int64)
+
+
 def describe_sets(text: Column | str, size: int) -> Column:
-    """``(set_id, n)``: a hash that equal sets share, and the size of the set."""
+    """``(set_id, n, coarse)``: a hash that equal sets share, the size of the set, and how many of
+    its shingles fall into each of some buckets (at most 65,535)."""
 
     def describe(texts: pa.Array) -> pa.Array:
-        ids, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        ids, sizes, coarse = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
         for shingles, counts in _sets(texts, size):
-            ids.append(mix(_sum_by_text(mix(shingles), counts) + counts.astype(np.uint64)))
+            ids.append(_set_ids(shingles, counts))
             sizes.append(counts)
-        columns = [pa.array(np.concatenate(ids).view(np.int64)), pa.array(np.concatenate(sizes))]
-        return pa.StructArray.from_arrays(columns, ["set_id", "n"])
+            cell = np.repeat(np.arange(len(counts)), counts) * BUCKETS + (shingles % np.uint64(BUCKETS)).astype(np.int64)
+            table = np.bincount(cell, minlength=len(counts) * BUCKETS).reshape(-1, BUCKETS)
+            coarse += [r.tobytes() for r in np.minimum(table, 65535).astype(np.uint16)]
+        columns = [pa.array(np.concatenate(ids)), pa.array(np.concatenate(sizes)), pa.array(coarse, pa.binary())]
+        return pa.StructArray.from_arrays(columns, ["set_id", "n", "coarse"])
 
-    return F.arrow_udf(describe, "struct<set_id: bigint, n: bigint>")(text)
+    return F.arrow_udf(describe, "struct<set_id: bigint, n: bigint, coarse: binary>")(text)
 
 
 def _one_of_each(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -111,12 +121,22 @@ def _one_of_each(batch: pa.RecordBatch) -> pa.RecordBatch:
 def frequent_classes(docs: DataFrame, n_docs: int, size: int) -> np.ndarray:
     """Which of ``2 ** CLASS_BITS`` classes of shingles hold a frequent one."""
 
+    def repeated(values: list[np.ndarray]) -> pa.RecordBatch:
+        shingles, n = np.unique(np.concatenate(values), return_counts=True)
+        shingles, n = shingles[n > 1], n[n > 1]  # what is rare everywhere matters little to the order
+        return pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(n)], ["s", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [np.zeros(0, np.uint64), *(s for s, _ in _sets(batch.column(0), size))]
-            shingles, n = np.unique(np.concatenate(values), return_counts=True)
-            often = n >= max(2, batch.num_rows // (2 * FREQUENT_SHARE))  # rarer ones matter little to the order
-            yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(n[often])], ["s", "n"])
+            values, held = [], 0
+            for shingles, _ in _sets(batch.column(0), size):
+                values.append(shingles)
+                held += len(shingles)
+                if held >= COUNTED_TOGETHER:
+                    yield repeated(values)
+                    values, held = [], 0
+            if values:
+                yield repeated(values)
 
     held = docs.select("text").mapInArrow(count, "s long, n long").groupBy("s").agg(F.sum("n").alias("n"))
     least = max(FEWEST_FREQUENT, n_docs // FREQUENT_SHARE)
@@ -131,9 +151,8 @@ def index_entries(docs: DataFrame, frequent: np.ndarray, size: int, percent: int
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(_one_of_each, batches):
-            ids, done = batch.column(0).to_numpy(), 0
             for shingles, counts in _sets(batch.column(1), size):
-                owner = np.repeat(np.arange(len(counts)), counts)
+                ids, owner = _set_ids(shingles, counts), np.repeat(np.arange(len(counts)), counts)
                 often = frequent[(shingles >> np.uint64(64 - CLASS_BITS)).astype(np.int64)]
                 order = np.lexsort((shingles, often, owner))
                 shingles, often = shingles[order], often[order]
@@ -146,25 +165,10 @@ def index_entries(docs: DataFrame, frequent: np.ndarray, size: int, percent: int
                 first = np.flatnonzero(paired)
                 entry = np.concatenate([shingles[alone], mix(mix(shingles[first]) + shingles[first + 1])])
                 of = np.concatenate([owner[alone], owner[first]])
-                columns = [entry.view(np.int64), ids[done + of], counts[of].astype(np.int32)]
+                columns = [entry.view(np.int64), ids[of], counts[of].astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["entry", "set_id", "n"])
-                done += len(counts)
-
-    return docs.select("set_id", "text").mapInArrow(entries, "entry long, set_id long, n int")
-
-
-def coarse_counts(text: Column | str, size: int) -> Column:
-    """How many shingles of a set fall into each of some buckets (at most 65,535)."""
-
-    def count(texts: pa.Array) -> pa.Array:
-        rows = []
-        for shingles, counts in _sets(texts, size):
-            cell = np.repeat(np.arange(len(counts)), counts) * BUCKETS + (shingles % np.uint64(BUCKETS)).astype(np.int64)
-            table = np.bincount(cell, minlength=len(counts) * BUCKETS).reshape(-1, BUCKETS)
-            rows += [r.tobytes() for r in np.minimum(table, 65535).astype(np.uint16)]
-        return pa.array(rows, pa.binary())
 
-    return F.arrow_udf(count, "binary")(text)
+    return docs.select(F.xxhash64("text"), "text").mapInArrow(entries, "entry long, set_id long, n int")
 
 
 def _possible(percent: int):
@@ -197,15 +201,16 @@ def _linked(size: int, percent: int):
     return F.arrow_udf(linked, "boolean")
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` of set ids whose sets link."""
     for side in ("a", "b"):
         counts = sets.select(F.col("set_id").alias(side), F.col("coarse").alias(f"coarse_{side}"))
         pairs = pairs.join(counts, side)
     pairs = materialize(pairs.where(_possible(percent)("coarse_a", "coarse_b")).select("a", "b"))
     ends = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
+    ends = sets.select("set_id", "key").join(ends, "set_id", "left_semi")
     # A bitmap of fixed size keeps most texts that nobody asks for out of the shuffle.
-    bits = ends.select((F.pmod("set_id", F.lit(1 << 22)) + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
+    bits = ends.select((F.pmod("key", F.lit(1 << 22)) + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
     maps = {r["bucket"]: r["bits"] for r in bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()}
     wanted = np.zeros(1 << 22, bool)
     for bucket, found in maps.items():
@@ -216,8 +221,9 @@ def _verify(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, perc
         return pa.array(wanted[ids.to_numpy(zero_copy_only=False) % (1 << 22)])
 
     needed = (
-        texts.where(F.arrow_udf(asked, "boolean")("set_id"))
-        .join(ends, "set_id", "left_semi")
+        docs.select(F.xxhash64("text").alias("key"), "text")
+        .where(F.arrow_udf(asked, "boolean")("key"))
+        .join(ends, "key")
         .groupBy("set_id")
         .agg(F.min("text").alias("text"))
     )
@@ -229,24 +235,22 @@ def _verify(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, perc
 
 def group_sets(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
     """``(doc_id, set_id, n_shingles)`` of every row, and each set's ``(set_id, group_id, component_id)``."""
-    described = docs.select("doc_id", "text", describe_sets("text", size).alias("d")).select("doc_id", "text", "d.*")
-    members = materialize(described.select("doc_id", "set_id", F.col("n").alias("n_shingles")))
-    texts = described.where(F.col("n") > 0).select("set_id", "text")
+    described = docs.select("doc_id", F.xxhash64("text").alias("key"), describe_sets("text", size).alias("d"))
+    members = materialize(described.select("doc_id", "key", "d.set_id", F.col("d.n").alias("n_shingles"), "d.coarse"))
     frequent = frequent_classes(docs, members.count(), size)
     by_entry = Window.partitionBy("entry")
     entries = materialize(
-        index_entries(texts, frequent, size, percent)
+        index_entries(docs, frequent, size, percent)
         .withColumn("head", F.min("set_id").over(by_entry))
         .withColumn("tail", F.max("set_id").over(by_entry))
         .where(F.col("head") != F.col("tail"))
         .drop("tail")
     )
     found = entries.select("set_id").distinct()
-    sets = materialize(
-        texts.select("set_id", coarse_counts("text", size).alias("coarse"))
-        .join(found, "set_id", "left_semi")
+    sets = materialize(  # a set's text is that of one of its members
+        members.join(found, "set_id", "left_semi")
         .groupBy("set_id")
-        .agg(F.min("coarse").alias("coarse"))
+        .agg(F.min("key").alias("key"), F.min("coarse").alias("coarse"))
     )
     heads = (
         entries.where(F.col("set_id") != F.col("head"))
@@ -255,7 +259,7 @@ def group_sets(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> tu
         .groupBy("set_id")
         .agg(F.max_by("head", F.struct("shared", "head")).alias("b"))
     )
-    links = _verify(heads.withColumnRenamed("set_id", "a"), texts, sets, size, percent)
+    links = _verify(heads.withColumnRenamed("set_id", "a"), docs, sets, size, percent)
     joined = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component")
     placed = materialize(
         entries.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -270,7 +274,7 @@ def group_sets(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> tu
         .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
         .distinct()
     )
-    links = links.unionByName(_verify(apart, texts, sets, size, percent))
+    links = links.unionByName(_verify(apart, docs, sets, size, percent))
     groups = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component")
     # Sets first and documents last, so that a group's many copies never meet in one task.
     smallest = members.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
