@@ -169,44 +169,34 @@ class StreamingReceiverPopularity:
 class StreamingBotAlerts:
     """Signers with at least ``threshold`` distinct transactions in one clock hour of block time.
 
-    Copies of a transaction are dropped by keyed state bounded with an
-    event-time watermark (``lateness``), so an hour's state is released once
-    no copy of its transactions can still arrive.
+    Batches append what they signed; copies are dropped when the alerts are read.
+    No row is ever too late to count, and the stream itself keeps no state.
     """
 
-    def __init__(self, spark: SparkSession, state_root: str, threshold: int = 3, lateness: str = "7 days"):
+    SIGNED = "signer string, window_start timestamp_ntz, transaction_hash string"
+
+    def __init__(self, spark: SparkSession, state_root: str, threshold: int = 3):
         self.spark = spark
         self.threshold = threshold
-        self.lateness = lateness
         self.state = BatchTables(spark, f"{state_root}/state")
         self.checkpoint = f"{state_root}/checkpoint"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.state.has(batch_id):
-            return
-        delta = batch.groupBy("signer", F.col("window_start").cast("timestamp_ntz").alias("window_start")).agg(
-            F.count(F.lit(1)).alias("transactions")
-        )
-        self.state.commit(batch_id, {"delta": delta})
+        if not self.state.has(batch_id):
+            self.state.commit(batch_id, {"signed": batch.distinct()})
 
     def run(self, tx_folder: str) -> None:
         tx = _mainnet_daily(log_stream(self.spark, tx_folder, TRANSACTIONS), TRANSACTIONS)
-        signed = (
-            tx.where(F.col(SIGNER).isNotNull())
-            .select(
-                F.col(SIGNER).alias("signer"),
-                "transaction_hash",
-                F.col("block_timestamp").cast("timestamp").alias("event_time"),
-            )
-            .withWatermark("event_time", self.lateness)
-            .withColumn("window_start", F.window("event_time", "1 hour").start)
-            .dropDuplicates(["signer", "transaction_hash", "event_time"])
+        hour = F.date_trunc("hour", F.col("block_timestamp").cast("timestamp")).cast("timestamp_ntz")
+        signed = tx.where(F.col(SIGNER).isNotNull()).select(
+            F.col(SIGNER).alias("signer"), hour.alias("window_start"), "transaction_hash"
         )
         run_to_end(signed, self.process, self.checkpoint)
 
     def alerts(self) -> DataFrame:
-        deltas = self.state.read("delta", "signer string, window_start timestamp_ntz, transactions bigint")
-        counts = deltas.groupBy("signer", "window_start").agg(F.sum("transactions").cast("bigint").alias("transactions"))
+        counts = self.state.read("signed", self.SIGNED).groupBy("signer", "window_start").agg(
+            F.count_distinct("transaction_hash").alias("transactions")
+        )
         return counts.where(F.col("transactions") >= self.threshold)
 
 
@@ -268,9 +258,9 @@ class DailyEdgesWithCutoff:
     """Edges per block day; a row whose file day is more than ``max_delay_days`` after
     its block day is late: it is dropped and counted, never reopening a closed day.
 
-    Records are deduplicated by keyed state under an event-time watermark of
-    ``max_delay_days + 1`` days, so a day's state is released once its cutoff
-    has passed.  A day is final once a file ``max_delay_days + 1`` days later
+    The file day alone decides what is late, whatever the order in which files
+    arrive.  Batches append their records; copies are dropped when the edges are
+    read, so the stream itself keeps no state.  A day is final once a file ``max_delay_days + 1`` days later
     has been seen.  Records match a receipt present anywhere in ``receipts``
     (a static table).
     """
@@ -287,7 +277,7 @@ class DailyEdgesWithCutoff:
             return
         batch = batch.persist()
         progress = batch.agg(F.count_if("late").alias("late_rows"), F.max("file_day").alias("max_file_day"))
-        fresh = batch.where(~F.col("late") & F.col("day").isNotNull()).select("day", SIGNER, RECEIVER, RECEIPT)
+        fresh = batch.where(~F.col("late") & F.col("day").isNotNull()).select("day", SIGNER, RECEIVER, RECEIPT).distinct()
         self.state.commit(batch_id, {"records": fresh, "progress": progress})
         batch.unpersist()
 
@@ -295,21 +285,13 @@ class DailyEdgesWithCutoff:
         tx = _mainnet_daily(log_stream(self.spark, tx_folder, TRANSACTIONS), TRANSACTIONS)
         rows = (
             tx.where(F.col("file_day").isNotNull())
-            .withColumn("event_time", F.col("block_timestamp").cast("timestamp"))
             .withColumn("day", F.to_date("block_timestamp"))
             .withColumn("late", F.datediff("file_day", "day") > self.max_delay)
         )
         usable = F.col(SIGNER).isNotNull() & F.col(RECEIVER).isNotNull() & F.col(RECEIPT).isNotNull()
-        rows = rows.withWatermark("event_time", f"{self.max_delay + 1} days")
-        cols = ["event_time", "file_day", "day", SIGNER, RECEIVER, RECEIPT, "late"]
-        kept = rows.where(~F.col("late") & usable).select(*cols).dropDuplicates(
-            ["day", SIGNER, RECEIVER, RECEIPT, "event_time"]
-        )
-        # Late or unusable rows are only counted, never deduplicated or kept.
-        other = rows.where(F.col("late") | ~usable).select(
-            "event_time", "file_day", F.lit(None).cast("date").alias("day"), SIGNER, RECEIVER, RECEIPT, "late"
-        )
-        keyed = kept.unionByName(other)
+        # Late or unusable rows are only counted.
+        day = F.when(~F.col("late") & usable, F.col("day")).alias("day")
+        keyed = rows.select("file_day", day, SIGNER, RECEIVER, RECEIPT, "late")
         run_to_end(keyed, self.process, self.checkpoint)
 
     def late_rows(self) -> DataFrame:
