@@ -26,9 +26,6 @@ from typing import Iterable, Union
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest denylist inlined as a literal IN-list; a longer one becomes an anti-join.
-MAX_INLINE_DENYLIST = 10_000
-
 DenyList = Union[None, Iterable[str], DataFrame]
 
 
@@ -52,19 +49,11 @@ def popularity(edges: DataFrame) -> DataFrame:
 
 
 def denylist_values(denylist: DenyList, column: str = "contract_account_id"):
-    """Resolve a denylist to a Python list when it is small, else to a one-column DataFrame.
-
-    A DataFrame is inlined only after its size has been checked, so an oversized
-    list falls back to an anti-join rather than a huge literal.
-    """
+    """A denylist given as names (a setting) as a sorted list; a table as its distinct names, to join with."""
     if denylist is None:
         return []
     if isinstance(denylist, DataFrame):
-        names = denylist.select(F.col(column).alias("item")).where(F.col("item").isNotNull()).distinct()
-        head = names.limit(MAX_INLINE_DENYLIST + 1).collect()
-        if len(head) <= MAX_INLINE_DENYLIST:
-            return sorted(r["item"] for r in head)
-        return names
+        return denylist.select(F.col(column).alias("item")).where(F.col("item").isNotNull()).distinct()
     return sorted({str(v) for v in denylist})
 
 

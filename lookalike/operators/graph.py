@@ -126,8 +126,8 @@ def pagerank(
         moved = ranks.agg(F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank"))).first()[0]
         ranks = ranks.drop("previous")
         if moved is None or moved <= tolerance:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still move after {max_iterations} iterations")
 
 
 def label_propagation(
