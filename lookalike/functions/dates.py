@@ -27,9 +27,3 @@ def trailing_window(end_date, days: int) -> tuple[dt.date, dt.date]:
         raise ValueError(f"a window needs at least one day, got {days!r}")
     end = as_date(end_date)
     return end - dt.timedelta(days=int(days) - 1), end
-
-
-def window_days(end_date, days: int) -> list[dt.date]:
-    """Every day of the window, oldest first."""
-    start, end = trailing_window(end_date, days)
-    return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]

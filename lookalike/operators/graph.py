@@ -131,14 +131,15 @@ def pagerank(
 
 
 def label_propagation(
-    edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight", rounds: int = 10
+    edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight", max_rounds: int = 500
 ) -> DataFrame:
-    """``node, community, size`` by synchronous weighted label propagation.
+    """``node, community, size`` by weighted label propagation, until no label changes.
 
-    Every node starts with its own id as label; each round it takes the label
-    with the largest total edge weight among its neighbours and itself (a
-    self weight of 1 damps oscillation), ties to the smallest label.  Labels
-    never cross components, so communities refine connected components.
+    Every node starts with its own id as label and takes the label with the
+    largest total edge weight among its neighbours; in a tie it keeps its own,
+    else takes the smallest.  Only one half of the nodes, drawn anew by hash,
+    moves in a round, so neighbours don't swap labels for ever.  Labels never
+    cross components, so communities refine connected components.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w")).where(
@@ -146,21 +147,30 @@ def label_propagation(
     )
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"), "w"))
     nodes = both.select(F.col("u").alias("node")).distinct()
-    links = both.unionByName(nodes.select(F.col("node").alias("u"), F.col("node").alias("v"), F.lit(1.0).alias("w")))
-    links = materialize(links.groupBy("u", "v").agg(F.max("w").alias("w")))
+    links = materialize(both.groupBy("u", "v").agg(F.max("w").alias("w")))
     labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(rounds):
+    for turn in range(max_rounds):
         votes = (
             links.join(labels.select(F.col("node").alias("v"), "label"), "v")
             .groupBy(F.col("u").alias("node"), "label")
             .agg(F.sum("w").alias("score"))
         )
-        best = votes.groupBy("node").agg(F.max("score").alias("top"))
-        labels = materialize(
-            votes.join(best, "node")
-            .where(F.col("score") >= F.col("top") - F.lit(1e-12))
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
+        # Sums in another order differ in their last digits; rounding keeps ties what they are.
+        rank = F.struct(F.round(-F.col("score"), 9), F.col("label") != F.col("own"), "label")
+        own = labels.withColumnRenamed("label", "own")
+        best = votes.join(own, "node").groupBy("node").agg(F.min_by("label", rank).alias("best"))
+        moves = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0
+        state = materialize(
+            labels.join(best, "node").select(
+                "node",
+                F.when(moves, F.col("best")).otherwise(F.col("label")).alias("label"),
+                (F.col("best") != F.col("label")).alias("unsettled"),
+            )
         )
+        labels = state.select("node", "label")
+        if not state.where("unsettled").take(1):
+            break
+    else:
+        raise RuntimeError(f"labels still change after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("community"), "size")

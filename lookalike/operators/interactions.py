@@ -19,11 +19,6 @@ RECEIPT = "converted_into_receipt_id"
 RECORD_FIELDS = (SIGNER, RECEIVER, RECEIPT)
 
 
-def action_receipts(actions: DataFrame) -> DataFrame:
-    """Distinct non-null receipt ids that have at least one action."""
-    return actions.select("receipt_id").where(F.col("receipt_id").isNotNull()).distinct()
-
-
 def matched_records(transactions: DataFrame, actions: DataFrame, *extra_keys: str) -> DataFrame:
     """Distinct transaction records whose receipt has an action.
 

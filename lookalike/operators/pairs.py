@@ -10,20 +10,22 @@ ordered pair still meets exactly once, and no join key carries more than about
 ``block_size^2`` output rows.  Items with at most ``block_size`` members are not
 replicated at all.
 
-Degrees are attached to each edge before the join, so the pair table is never
-joined again: the score is computed straight from the pair aggregate.
+Both orders of a pair score the same, so the join yields each pair once
+(``key_1 <= key_2``) and the aggregated table is mirrored.  Degrees are attached
+to each edge before the join, so the pair table is never joined again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Members per block of one item in the self-join; bounds a join key to ~1e6 pair rows.
 DEFAULT_BLOCK_SIZE = 1000
 
 
-def _blocks(size_col: str, block_size: int):
+def block_count(size_col: str, block_size: int) -> Column:
+    """Blocks on each side of the join for a group of this size; their pairs are as many squared."""
     return F.greatest(F.lit(1), F.ceil(F.col(size_col) / F.lit(block_size))).cast("int")
 
 
@@ -46,7 +48,7 @@ def blocked_pairs(
         sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("_group_size"))
         members = members.join(sizes, group)
         size_col = "_group_size"
-    blocked = members.withColumn("_s", _blocks(size_col, block_size)).withColumn(
+    blocked = members.withColumn("_s", block_count(size_col, block_size)).withColumn(
         "_b", F.pmod(F.xxhash64(F.col(member)), F.col("_s")).cast("int")
     )
     cols = (member,) + tuple(carry)
@@ -84,7 +86,7 @@ def blocked_join(
     lsize = left.groupBy(key).agg(F.count(F.lit(1)).alias("_ln"))
     rsize = right.groupBy(key).agg(F.count(F.lit(1)).alias("_rn"))
     sizes = lsize.join(rsize, key).select(
-        key, _blocks("_ln", block_size).alias("_ls"), _blocks("_rn", block_size).alias("_rs")
+        key, block_count("_ln", block_size).alias("_ls"), block_count("_rn", block_size).alias("_rs")
     )
     lb = left.join(sizes, key).select(
         *[F.col(c) for c in left.columns],
@@ -99,6 +101,18 @@ def blocked_join(
     return lb.join(rb, [key, "_b1", "_b2"]).drop("_b1", "_b2")
 
 
+def mirrored(pairs: DataFrame, key: str) -> DataFrame:
+    """Both orders of pairs given once; a key paired with itself stays one row."""
+    first, second = F.col(f"{key}_1"), F.col(f"{key}_2")
+    given = F.struct(first.alias("a"), second.alias("b"))
+    swapped = F.struct(second.alias("a"), first.alias("b"))
+    orders = F.explode(F.when(first == second, F.array(given)).otherwise(F.array(given, swapped)))
+    rest = [c for c in pairs.columns if c not in (f"{key}_1", f"{key}_2")]
+    return pairs.select(orders.alias("_pair"), *rest).select(
+        F.col("_pair.a").alias(f"{key}_1"), F.col("_pair.b").alias(f"{key}_2"), *rest
+    )
+
+
 def degrees(kept: DataFrame, key: str = "actor") -> DataFrame:
     """``<key>, degree``: kept edges per key."""
     return kept.groupBy(key).agg(F.count(F.lit(1)).alias("degree"))
@@ -127,17 +141,18 @@ def cosine_scores(
     edges = kept.select(*cols)
     with_degree = edges.join(degrees(edges, key), key)
     pairs = blocked_pairs(with_degree, via, key, carry=("degree",), size_col=size_col, block_size=block_size)
-    grouped = pairs.groupBy(f"{key}_1", f"{key}_2", "degree_1", "degree_2").agg(
+    grouped = pairs.where(F.col(f"{key}_1") <= F.col(f"{key}_2")).groupBy(f"{key}_1", f"{key}_2", "degree_1", "degree_2").agg(
         F.count(F.lit(1)).alias("shared")
     )
     score = F.col("shared") / (F.sqrt(F.col("degree_1")) * F.sqrt(F.col("degree_2")))
     out = [F.col(f"{key}_1"), F.col(f"{key}_2"), score.alias("similarity")]
     if with_shared:
         out.append(F.col("shared"))
-    return grouped.select(*out)
+    return mirrored(grouped.select(*out), key)
 
 
 def cooccurrence(kept: DataFrame, key: str = "actor", via: str = "item", block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """``<key>_1, <key>_2, shared``: shared ``via`` values per ordered pair."""
     pairs = blocked_pairs(kept.select(key, via), via, key, block_size=block_size)
-    return pairs.groupBy(f"{key}_1", f"{key}_2").agg(F.count(F.lit(1)).alias("shared"))
+    once = pairs.where(F.col(f"{key}_1") <= F.col(f"{key}_2"))
+    return mirrored(once.groupBy(f"{key}_1", f"{key}_2").agg(F.count(F.lit(1)).alias("shared")), key)

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.paths import ENTITIES, MAINNET, TRANSACTIONS, entity_prefix, file_day
-from ..operators.interactions import RECEIPT, RECEIVER, SIGNER
+from ..functions.paths import ACTIONS, ENTITIES, MAINNET, TRANSACTIONS, entity_prefix, file_day
+from ..operators.interactions import RECEIPT, RECEIVER, SIGNER, count_edges, matched_records
+from ..session import materialize
 from ..sources.logs import log_table, network_rows, with_file_day
 from ..sources.tables import read_table
 from .similarity import quarter_edges
@@ -83,12 +84,18 @@ def quarantine(tx: DataFrame, prefix_day: str = "file_day") -> tuple[DataFrame,
     return bad, good
 
 
+def quarantined_and_edges(tx: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The quarantined rows, written to their own table, and the edges of the valid rows."""
+    bad, good = quarantine(tx)
+    return materialize(bad), materialize(count_edges(matched_records(good, actions)))
+
+
 def transactions_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mainnet daily transaction rows that cannot contribute an edge, with the reason."""
     tx = _mainnet_tx(spark, tables_dir).withColumn(
         "file_day", file_day("blob_name", entity_prefix(MAINNET, TRANSACTIONS))
     )
-    bad, _ = quarantine(tx)
+    bad, _ = quarantined_and_edges(tx, network_rows(log_table(spark, tables_dir, ACTIONS), ACTIONS))
     return bad
 
 

@@ -46,8 +46,8 @@ def account_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranks.select(F.col("node").alias("account"), "rank")
 
 
-def wallet_communities(spark: SparkSession, tables_dir: str, threshold: float = 0.5, rounds: int = 10) -> DataFrame:
+def wallet_communities(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
     """Communities of densely linked wallets in the strong-similarity graph (label propagation)."""
     links = strong_links(similarity_from_edges(spark, tables_dir), threshold)
-    comms = label_propagation(links, "actor_1", "actor_2", "similarity", rounds)
+    comms = label_propagation(links, "actor_1", "actor_2", "similarity")
     return comms.select(F.col("node").alias("wallet"), "community", "size")

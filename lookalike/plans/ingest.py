@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.paths import ACTIONS, MAINNET, TRANSACTIONS
 from ..operators.interactions import RECEIPT, RECEIVER, SIGNER, count_edges, matched_records
 from ..session import materialize
+from ..sources.csv_logs import read_window
 from ..sources.logs import log_table, require_files, window_rows, with_file_day
 
 # The daily profile's window: 30 days ending 2022-12-12.
@@ -36,6 +37,13 @@ def window_edges(spark: SparkSession, tables_dir: str, end_date, days: int, netw
     return materialize(count_edges(matched_records(tx, actions)))
 
 
+def csv_window_edges(spark: SparkSession, root: str, end_date, days: int, network: str = MAINNET) -> DataFrame:
+    """The same edges from a store of headered CSV files; only files of the window are read."""
+    tx = read_window(spark, root, TRANSACTIONS, [SIGNER, RECEIVER, RECEIPT], end_date, days, network, require=True)
+    actions = read_window(spark, root, ACTIONS, ["receipt_id"], end_date, days, network)
+    return materialize(count_edges(matched_records(tx, actions)))
+
+
 def daily_edges_ingest(spark: SparkSession, tables_dir: str, end_date=DEFAULT_END, days: int = DEFAULT_DAYS) -> DataFrame:
     """Edges of a trailing window of mainnet daily files.
 

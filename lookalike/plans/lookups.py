@@ -11,7 +11,7 @@ from ..functions.paths import ACTIONS
 from ..operators import cleaning
 from ..operators.indexing import encode_edges, side_ids
 from ..operators.interactions import source_edges
-from ..operators.pairs import blocked_pairs
+from ..operators.pairs import blocked_pairs, cosine_scores
 from ..operators.ranking import recommend_items, top_k_per_group
 from ..session import materialize
 from ..sources.logs import log_table, network_rows
@@ -68,8 +68,8 @@ def similarity_topk_per_wallet(spark: SparkSession, tables_dir: str, k: int = 10
 
 def shared_contracts_explain(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """For each top match, the sorted kept items both wallets use."""
-    kept = kept_edges(spark, tables_dir).select("actor", "item")
-    top = topk_similar(score_edges(quarter_edges(spark, tables_dir), denylist=denylist_table(spark, tables_dir)), k)
+    kept = materialize(kept_edges(spark, tables_dir).select("actor", "item"))
+    top = topk_similar(cosine_scores(kept), k)
     first = top.select("actor_1", "actor_2").join(kept.withColumnRenamed("actor", "actor_1"), "actor_1")
     both = first.join(kept.withColumnRenamed("actor", "actor_2"), ["actor_2", "item"], "left_semi")
     return both.groupBy("actor_1", "actor_2").agg(F.array_sort(F.collect_set("item")).alias("shared_items"))
@@ -77,11 +77,9 @@ def shared_contracts_explain(spark: SparkSession, tables_dir: str, k: int = 10)
 
 def contract_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Items that similar wallets use and the wallet does not, top k per wallet."""
-    edges = quarter_edges(spark, tables_dir)
-    denylist = denylist_table(spark, tables_dir)
-    kept = cleaning.clean_edges(edges, EDGE_PERCENTILE, ITEM_PERCENTILE, denylist)
-    scores = score_edges(edges, denylist=denylist)
-    return recommend_items(scores, kept, k)
+    kept = materialize(kept_edges(spark, tables_dir))
+    # The votes read the scores twice: for the size of each neighbour's list and for the join.
+    return recommend_items(materialize(cosine_scores(kept)), kept, k)
 
 
 def bot_lookalike_wallets(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning
-from ..operators.pairs import DEFAULT_BLOCK_SIZE, actor_norms as _actor_norms, cosine_scores, cooccurrence
+from ..operators.pairs import DEFAULT_BLOCK_SIZE, actor_norms as _actor_norms, cosine_scores
 from ..sources.tables import read_table
 from .ingest import QUARTER_DAYS, QUARTER_END, window_edges
 
@@ -41,9 +41,8 @@ def score_edges(
     diagonal; actors with no kept edge are absent; empty edges give an empty
     result.
     """
-    kept = cleaning.clean_edges(edges, edge_percentile, item_percentile, denylist, keep_popularity=True)
-    scores = cosine_scores(kept, size_col="popularity", block_size=block_size)
-    return scores.select("actor_1", "actor_2", "similarity")
+    kept = cleaning.clean_edges(edges, edge_percentile, item_percentile, denylist)
+    return cosine_scores(kept, block_size=block_size)
 
 
 def kept_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,14 +112,3 @@ def multi_window_similarity(spark: SparkSession, tables_dir: str, windows=(7, 30
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
-
-
-def pair_sum_of_squares(kept: DataFrame) -> DataFrame:
-    """Pair rows a scoring would produce: sum over items of kept-edge count squared."""
-    sizes = kept.groupBy("item").agg(F.count(F.lit(1)).alias("k"))
-    return sizes.agg(F.coalesce(F.sum(F.col("k") * F.col("k")), F.lit(0)).cast("bigint").alias("pair_rows"))
-
-
-def shared_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``actor_1, actor_2, shared`` over the standard kept edges."""
-    return cooccurrence(kept_edges(spark, tables_dir))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.paths import ACTIONS, DAILY, MAINNET, TRANSACTIONS, entity_prefix, file_day
 from ..operators.interactions import RECEIPT, RECEIVER, SIGNER
 from ..sinks.versioned import VersionedFolder
+from ..sources.csv_logs import read_csv_files
 from ..sources.logs import window_rows
 from .state import BatchTables
 
@@ -41,7 +42,7 @@ RECEIPTS = "receipt_id string"
 EDGE_DELTA = "actor string, item string, interactions bigint"
 
 
-def log_stream(spark: SparkSession, folder: str, entity: str, files_per_trigger: int = 1) -> DataFrame:
+def log_stream(spark: SparkSession, folder: str, entity: str, files_per_trigger: int = 100) -> DataFrame:
     """Rows of one log as a stream of the Parquet files landing in ``folder``."""
     return spark.readStream.schema(SCHEMAS[entity]).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
 
@@ -316,9 +317,9 @@ class DailyEdgesWithCutoff:
 class WindowedRecords:
     """Deduplicated records and receipts by file day, for windows that slide with the data.
 
-    One ``dropDuplicates`` over the tagged union of both logs keeps each
-    (file day, record) and (file day, receipt) once; the sink appends the new
-    ones per batch.
+    Each batch appends its distinct records and receipts in one folder per file
+    day.  Copies across batches go when a window is read, so the stream keeps no
+    state, and a day that has left the window is never read again.
     """
 
     def __init__(self, spark: SparkSession, state_root: str):
@@ -332,7 +333,8 @@ class WindowedRecords:
         batch = batch.persist()
         records = batch.where(F.col("kind") == "tx").select("file_day", SIGNER, RECEIVER, F.col("receipt").alias(RECEIPT))
         receipts = batch.where(F.col("kind") == "act").select("file_day", F.col("receipt").alias("receipt_id"))
-        self.state.commit(batch_id, {"records": records, "receipts": receipts})
+        tables = {"records": records.distinct(), "receipts": receipts.distinct()}
+        self.state.commit(batch_id, tables, partition_by=("file_day",))
         batch.unpersist()
 
     def run(self, tx_folder: str, action_folder: str) -> None:
@@ -340,8 +342,7 @@ class WindowedRecords:
         act = _mainnet_daily(log_stream(self.spark, action_folder, ACTIONS), ACTIONS)
         events = _events(tx, act).where(F.col("file_day").isNotNull() & F.col("receipt").isNotNull())
         usable = (F.col("kind") == "act") | (F.col(SIGNER).isNotNull() & F.col(RECEIVER).isNotNull())
-        fresh = events.where(usable).dropDuplicates(["kind", "file_day", SIGNER, RECEIVER, "receipt"])
-        run_to_end(fresh, self.process, self.checkpoint)
+        run_to_end(events.where(usable), self.process, self.checkpoint)
 
     def last_day(self):
         return self.state.read("records", f"file_day date, {RECORDS}").agg(F.max("file_day")).first()[0]
@@ -377,42 +378,43 @@ def refresh_scores(spark: SparkSession, edges: DataFrame, target: str, denylist,
     return folder.read()
 
 
+def _raw_state(spark: SparkSession, raw_root: str, entity: str) -> BatchTables:
+    return BatchTables(spark, f"{raw_root}/{entity}")
+
+
 def ingest_files(spark: SparkSession, landing: str, raw_root: str, entity: str, network: str = MAINNET) -> None:
     """Copy newly landed CSV files of one log into its raw table, each file exactly once.
 
     Only ``<network>/daily_data/<entity>/`` under the landing folder is watched,
-    so other networks and granularities are never read.  The file source's
-    checkpoint records every file it has taken, and the file sink commits
-    through its own log, so a restart neither rereads nor loses a file.
+    so other networks and granularities are never read.  The stream carries
+    file names; each batch reads its files with columns picked by header name.
+    A restart neither rereads nor loses a file.
     """
     base = landing.rstrip("/") + "/"
-    watched = base + entity_prefix(network, entity, DAILY)
-    strings = ", ".join(f"{c.split()[0]} string" for c in SCHEMAS[entity].split(", ") if not c.startswith("blob_name"))
-    stream = (
-        spark.readStream.schema(strings)
-        .option("header", "true")
-        .option("multiLine", "true")
-        .option("escape", '"')
+    watched = entity_prefix(network, entity, DAILY)
+    fields = [c.split()[0] for c in SCHEMAS[entity].split(", ") if not c.startswith("blob_name")]
+    state = _raw_state(spark, raw_root, entity)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if not state.has(batch_id):
+            names = [row["name"] for row in batch.collect()]  # as many as one trigger takes
+            state.commit(batch_id, {"rows": read_csv_files(spark, base, names, fields)})
+
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", 50)
-        .csv(watched)
+        .load(base + watched)
     )
-    path = F.col("_metadata.file_path")
-    rel = F.substring(path, F.instr(path, F.lit(entity_prefix(network, entity, DAILY))), 1 << 30)
-    query = (
-        stream.select("*", rel.alias("blob_name"))
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{raw_root}/_checkpoints/{entity}")
-        .trigger(availableNow=True)
-        .start(f"{raw_root}/{entity}")
-    )
-    query.awaitTermination()
+    name = F.expr(f"substring(path, instr(path, '{watched}'))")
+    run_to_end(files.select(name.alias("name")), process, f"{raw_root}/_checkpoints/{entity}")
 
 
 def ingested_files(spark: SparkSession, raw_root: str) -> DataFrame:
     """Rows taken from each file, per log: ``entity, blob_name, rows``."""
     parts = []
     for entity in (TRANSACTIONS, ACTIONS):
-        raw = spark.read.schema("blob_name string").parquet(f"{raw_root}/{entity}")
+        raw = _raw_state(spark, raw_root, entity).read("rows", "blob_name string")
         parts.append(raw.groupBy("blob_name").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(entity).alias("entity"), "blob_name", "rows"))
     return parts[0].unionByName(parts[1])

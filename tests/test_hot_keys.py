@@ -3,7 +3,7 @@ blocked joins keep every join key bounded and the results unchanged."""
 
 from pyspark.sql import functions as F
 
-from lookalike.operators.pairs import _blocks, blocked_join, blocked_pairs, cosine_scores
+from lookalike.operators.pairs import block_count, blocked_join, blocked_pairs, cosine_scores
 
 
 def _edges(spark):
@@ -16,7 +16,7 @@ def _edges(spark):
 def test_blocks_bound_each_join_key(spark):
     kept = _edges(spark)
     sizes = kept.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    blocks = sizes.select("item", "n", _blocks("n", 50).alias("s")).where(F.col("item") == "router").first()
+    blocks = sizes.select("item", "n", block_count("n", 50).alias("s")).where(F.col("item") == "router").first()
     assert blocks["s"] == 25
     pairs = blocked_pairs(kept, "item", "actor", block_size=50)
     assert pairs.where(F.col("item") == "router").count() == blocks["n"] ** 2

@@ -37,3 +37,18 @@ def test_category_predictions_cover_every_contract(spark, tiny):
     contracts = spark.read.parquet(os.path.join(tiny, "contracts.parquet")).count()
     assert len(rows) == contracts
     assert {r["category_pred"] for r in rows} <= {"dex", "nft", "game", "bridge", "staking", "lending", "social", "dao"}
+
+
+def test_models_meet_their_quality_on_held_out_labels(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.1")
+    assert learning.bot_classifier_quality(spark, tables).first()["held_out_auc"] >= 0.8
+    assert learning.contract_category_accuracy(spark, tables).first()["accuracy"] >= 0.4
+
+
+def test_recommended_receivers_are_new_to_the_wallet(spark, tiny):
+    used = {(r["actor"], r["item"]) for r in learning.kept_edges(spark, tiny).collect()}
+    recommended = learning.factorized_contract_recommendations(spark, tiny)
+    plan = recommended._jdf.queryExecution().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    rows = recommended.collect()
+    assert rows and not used & {(r["actor"], r["item"]) for r in rows}

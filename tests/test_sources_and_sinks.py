@@ -161,3 +161,62 @@ def test_batch_state_compaction_keeps_the_result(spark, scratch):
     assert state.read("d", schema).count() == 2
     state.commit(2, {"d": spark.createDataFrame([("c", 5)], schema)})
     assert totals() == [("a", 4), ("b", 2), ("c", 5)]
+
+
+def _csv_log(root, entity, day, header, rows):
+    text = "\n".join([header, *rows]) + "\n"
+    _write(root, f"mainnet/daily_data/{entity}/{day}/part.csv", text)
+
+
+def test_command_runs_on_a_store_of_csv_files(spark, scratch):
+    from lookalike.__main__ import main
+    from lookalike.sources.logs import MissingInputError
+
+    tables, logs, output = (os.path.join(scratch, d) for d in ("tables", "logs", "output"))
+    changed = {"DATES_RANGE": "2", "REMOVE_WALLETS_PERCENTILE": "100", "REMOVE_CONTRACTS_PERCENTILE": "100"}
+    settings = [(p, n, k, changed.get(k, v)) for p, n, k, v in SETTINGS if p == "good" and n != 9]
+    spark.createDataFrame(settings, "profile string, line_no int, name string, value string").write.parquet(
+        os.path.join(tables, "run_settings.parquet")
+    )
+    arguments = ["--tables", tables, "--csv-store", logs, "--profile", "good", "--output", output]
+    names = ["signer_account_id", "receiver_account_id", "converted_into_receipt_id"]
+    _csv_log(logs, "action_receipt_actions", "2022-12-12", "kind,receipt_id", ["CALL,r1", "CALL,r2", "CALL,r3"])
+    _csv_log(logs, "transactions", "2022-11-01", ",".join(names), ["old,dex,r1"])
+    with pytest.raises(MissingInputError):
+        main(arguments)
+    assert not os.path.exists(output)
+    _csv_log(logs, "transactions", "2022-12-11", ",".join(names), ["007,dex,r1", "NA,dex,r2", "x,nft,none"])
+    _csv_log(logs, "transactions", "2022-12-12", ",".join(names[::-1]), ["r3,nft,NA"])
+    main(arguments)
+    docs = DocumentStore(spark, output).read(" out ").collect()
+    got = {(d["wallet_1"], d["wallet_2"]): round(float(d["similarity"]), 6) for d in docs}
+    assert got == {("007", "007"): 1.0, ("NA", "NA"): 1.0, ("007", "NA"): 0.707107, ("NA", "007"): 0.707107}
+
+
+def test_history_lists_committed_versions(spark, scratch):
+    folder = VersionedFolder(spark, os.path.join(scratch, "coll"))
+    assert folder.history().count() == 0
+    folder.write(spark.createDataFrame([("a",), ("a",)], "x string"))
+    os.makedirs(os.path.join(scratch, "coll", "v-00000000000000000001-stopped"))
+    folder.write(spark.createDataFrame([], "x string"))
+    rows = folder.history().orderBy("version").collect()
+    assert [(r["version"], r["documents"], r["is_current"]) for r in rows] == [(1, 2, False), (2, 0, True)]
+    assert rows[0]["written_at"] <= rows[1]["written_at"]
+
+
+def test_ingest_reads_whole_files_by_header_once(spark, scratch):
+    from lookalike.functions.paths import ACTIONS
+    from lookalike.streaming.jobs import ACTION_SCHEMA, ingest_files
+
+    columns = [c.split()[0] for c in ACTION_SCHEMA.split(", ")][:-1]
+
+    def land(day, names):
+        values = {"receipt_id": "r" + day[-1], "action_kind": "TRANSFER"}
+        _csv_log(f"{scratch}/landing", ACTIONS, day, ",".join(names), [",".join(values.get(c, "") for c in names)] * 3)
+
+    for day, names in (("2022-12-01", columns), ("2022-12-02", columns[::-1])):
+        land(day, names)
+        ingest_files(spark, f"{scratch}/landing", f"{scratch}/raw", ACTIONS)
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/raw/{ACTIONS}")
+    got = {(r["receipt_id"], r["action_kind"]): r["count"] for r in rows.groupBy("receipt_id", "action_kind").count().collect()}
+    assert got == {("r1", "TRANSFER"): 3, ("r2", "TRANSFER"): 3}
