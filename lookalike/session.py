@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this package expects; callers may override any of them.
 RECOMMENDED_CONF = {
@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """Create (or get) a session with the settings the jobs assume."""
@@ -68,7 +70,23 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(df):
+def write_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and read it back.
+
+    Its shuffle files go once the table stands; otherwise they stay on the
+    executors' disks until the Java garbage collector finds them unused.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     Used for tables that feed several branches of one job (an edge table feeds
@@ -77,7 +95,4 @@ def materialize(df):
     would compute it twice unless cached), cuts the lineage, and survives the
     loss of any executor.
     """
-    spark = df.sparkSession
-    location = work_folder(spark, "table")
-    df.write.parquet(location)
-    return spark.read.schema(df.schema).parquet(location)
+    return write_table(df, work_folder(df.sparkSession, "table"))

@@ -317,9 +317,9 @@ class DailyEdgesWithCutoff:
 class WindowedRecords:
     """Deduplicated records and receipts by file day, for windows that slide with the data.
 
-    Each batch appends its distinct records and receipts in one folder per file
-    day.  Copies across batches go when a window is read, so the stream keeps no
-    state, and a day that has left the window is never read again.
+    Each batch appends its distinct records and receipts, sorted by file day, so
+    a read of a window skips the files and row groups of days that have left it.
+    Copies across batches go when a window is read; the stream keeps no state.
     """
 
     def __init__(self, spark: SparkSession, state_root: str):
@@ -333,8 +333,8 @@ class WindowedRecords:
         batch = batch.persist()
         records = batch.where(F.col("kind") == "tx").select("file_day", SIGNER, RECEIVER, F.col("receipt").alias(RECEIPT))
         receipts = batch.where(F.col("kind") == "act").select("file_day", F.col("receipt").alias("receipt_id"))
-        tables = {"records": records.distinct(), "receipts": receipts.distinct()}
-        self.state.commit(batch_id, tables, partition_by=("file_day",))
+        parts = {"records": records, "receipts": receipts}
+        self.state.commit(batch_id, {k: v.distinct().sortWithinPartitions("file_day") for k, v in parts.items()})
         batch.unpersist()
 
     def run(self, tx_folder: str, action_folder: str) -> None:
