@@ -121,6 +121,14 @@ def _matching(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, percent: int
     return pairs.where(100 * shared >= percent * union).select("later").distinct()
 
 
+def _entries(sets: DataFrame) -> DataFrame:
+    """One row for each set and word of its prefix."""
+    return sets.select(
+        "set_id", F.col("first.doc_id").alias("doc"), F.col("first.line_no").alias("line"), "n", "bits",
+        F.posexplode("prefix").alias("at", "word"),
+    )
+
+
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``row_key, line_no`` of every line that goes."""
     scratch = Scratch()
@@ -131,36 +139,29 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             F.min(place).alias("first"), *[F.any_value(c).alias(c) for c in ("n", "bits", "prefix")]
         )
     )
-    entries = firsts.select(
-        "set_id", F.col("first.doc_id").alias("doc"), F.col("first.line_no").alias("line"), "n", "bits",
-        F.posexplode("prefix").alias("at", "word"),
-    )
-    by_word = Window.partitionBy("word")
     earliest = F.struct("doc", "line", "set_id", "n", "bits")
-    shared = scratch.write(
-        entries.withColumn("head", F.min(earliest).over(by_word))
-        .withColumn("last", F.max("set_id").over(by_word))
-        .withColumn("least", F.min("set_id").over(by_word))
-        .where(F.col("least") != F.col("last"))
-        .drop("least", "last")
-    )
     heads = scratch.write(
-        shared.where((F.struct("head.doc", "head.line") < F.struct("doc", "line")) & _may_match("", "head.", percent))
+        _entries(firsts)
+        .withColumn("head", F.min(earliest).over(Window.partitionBy("word")))
+        .where((F.struct("head.doc", "head.line") < F.struct("doc", "line")) & _may_match("", "head.", percent))
         .select(F.col("set_id").alias("later"), F.col("head.set_id").alias("earlier"))
         .distinct()
     )
     settled = scratch.write(_matching(docs, heads, firsts, percent))
-    standing = shared.join(settled.withColumnRenamed("later", "set_id"), "set_id", "left_anti").alias("x")
+    standing = firsts.join(settled.withColumnRenamed("later", "set_id"), "set_id", "left_anti")
     rest = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
     pairs = scratch.write(
-        standing.join(shared.alias("y"), F.col("x.word") == F.col("y.word"))
+        _entries(standing)
+        .alias("x")
+        .join(_entries(firsts).alias("y"), F.col("x.word") == F.col("y.word"))
         .where(F.struct("y.doc", "y.line") < F.struct("x.doc", "x.line"))
-        .where(F.col("y.set_id") != F.col("x.head.set_id"))
         .where(_may_match("x.", "y.", percent))
         .where((100 + percent) * (rest + F.least("x.at", "y.at")) >= percent * (F.col("x.n") + F.col("y.n")))
         .select(F.col("x.set_id").alias("later"), F.col("y.set_id").alias("earlier"))
         .distinct()
+        .join(heads, ["later", "earlier"], "left_anti")
     )
+    scratch.remove(heads)
     similar = scratch.write(settled.unionByName(_matching(docs, pairs, firsts, percent)).distinct())
     verdicts = firsts.select("set_id", "first").join(
         similar.select(F.col("later").alias("set_id"), F.lit(True).alias("similar")), "set_id", "left"
@@ -168,7 +169,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     judged = lines.select("doc_id", "row_key", "line_no", "set_id").join(verdicts, "set_id")
     later = F.struct("first.doc_id", "first.line_no") < F.struct("doc_id", "line_no")
     gone = materialize(judged.where(later | F.col("similar")).select("row_key", "line_no"))
-    scratch.remove(lines, firsts, shared, heads, settled, pairs, similar)
+    scratch.remove(lines, firsts, settled, pairs, similar)
     return gone
 
 

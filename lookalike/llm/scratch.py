@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ..session import work_folder
+from ..session import work_folder, write_table
 
 
 class Scratch:
@@ -16,8 +16,7 @@ class Scratch:
     def write(self, df: DataFrame) -> DataFrame:
         """Compute a table once; later reads don't depend on any executor."""
         folder = work_folder(df.sparkSession, "table")
-        df.write.parquet(folder)
-        table = df.sparkSession.read.schema(df.schema).parquet(folder)
+        table = write_table(df, folder)
         self._folders[id(table)] = (table, folder)
         return table
 
