@@ -8,10 +8,12 @@ in all documents are therefore everything there is to train on, and they fit in
 table of fixed size.  Word shares are counted over all documents too.  A document
 scores the sum of its words' log-probabilities.
 
-The most frequent words keep a count of their own; the others of a class share
-its remaining weight evenly.  Words are lower-cased (A-Z) and end at white space.
-A null or blank text has no words and scores 0; repeated rows are scored each on
-its own; other columns are not read.
+Every word has its own count, however many there are: the most frequent ones
+reach all tasks in a broadcast table, and the others are joined with their
+occurrences.  A word that was never counted weighs as much as one seen once.
+Words are lower-cased (A-Z) and end at white space.  A null or blank text has no
+words and scores 0; repeated rows are scored each on its own; other columns are
+not read.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -31,7 +33,7 @@ from .arrow_text import counts_between, mix, slices, span_hashes, text_bytes, wo
 CLASSES = 64
 SIDES = CLASSES + 1  # the last stands for the edge of a text
 HIDDEN = 32
-KEPT_WORDS = 1 << 17
+FREQUENT_WORDS = 1 << 17  # looked up in the tasks; all others are joined
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -100,84 +102,95 @@ def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, triples = [np.zeros(0, np.uint64)], np.zeros(SIDES * SIDES * CLASSES, np.int64)
-        kinds = [np.zeros(0, np.int64)]
         for hashes, classes, pairs, _ in _words(batch.column(0)):
             words.append(hashes)
-            kinds.append(classes)
             triples += np.bincount(pairs * CLASSES + classes, minlength=len(triples))
-        found, where, n = np.unique(np.concatenate(words), return_index=True, return_counts=True)
+        found, n = np.unique(np.concatenate(words), return_counts=True)
         held = np.flatnonzero(triples)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(np.concatenate([np.concatenate(kinds)[where], np.full(len(held), -1)]).astype(np.int32)),
+                pa.array(np.repeat([True, False], [len(found), len(held)])),
                 pa.array(np.concatenate([found.view(np.int64), held])),
                 pa.array(np.concatenate([n, triples[held]])),
             ],
-            ["class", "key", "n"],
+            ["word", "key", "n"],
         )
 
 
 @dataclass(frozen=True)
 class WordModel:
-    """What scoring needs; its size does not depend on the corpus."""
+    """What scoring needs: arrays for every task, and the table of all words."""
 
     by_pair: np.ndarray  # log-probability of each class for each pair of neighbours
-    words: np.ndarray  # sorted hashes of the kept words
-    shares: np.ndarray  # log-share of each kept word in its class
-    other: np.ndarray  # the same for one word among a class's others
+    whole: np.ndarray  # log of each class's total count
+    words: np.ndarray  # sorted hashes of the frequent words
+    logs: np.ndarray  # log of each frequent word's count
+    counts: DataFrame  # ``key, n``: the count of every word
 
 
-def fit(docs: DataFrame, kept_words: int = KEPT_WORDS) -> WordModel:
+def fit(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> WordModel:
     """Count words and neighbours over all documents and train the network."""
     counts = materialize(
-        docs.select("text").mapInArrow(_count, "class int, key long, n long").groupBy("class", "key").agg(F.sum("n").alias("n"))
+        docs.select("text").mapInArrow(_count, "word boolean, key long, n long").groupBy("word", "key").agg(F.sum("n").alias("n"))
     )
     triples = np.zeros(SIDES * SIDES * CLASSES)
-    for row in counts.where("class = -1").collect():  # the cells of a table of fixed size
+    for row in counts.where("not word").collect():  # the cells of a table of fixed size
         triples[row["key"]] = row["n"]
-    words = counts.where("class >= 0")
-    totals = np.zeros((CLASSES, 2))
-    for row in words.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
-        totals[row["class"]] = row["n"], row["words"]
-    top = words.orderBy(F.desc("n"), "key").limit(kept_words).toPandas()
-    kind = top["class"].to_numpy(np.int64)
-    n = top["n"].to_numpy(float)
-    # Leave every class some weight for words that were never counted.
-    whole = totals[:, 0] + 1
-    rest = whole - np.bincount(kind, n, CLASSES)
-    left = totals[:, 1] - np.bincount(kind, minlength=CLASSES) + 1
-    order = np.argsort(top["key"].to_numpy(np.int64).view(np.uint64))
+    words = counts.where("word").select("key", "n")
+    top = words.orderBy(F.desc("n"), "key").limit(frequent_words).toPandas()
+    keys = top["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    triples = triples.reshape(-1, CLASSES)
     return WordModel(
-        by_pair=train_network(triples.reshape(-1, CLASSES)).log_probabilities().astype(np.float32).ravel(),
-        words=top["key"].to_numpy(np.int64).view(np.uint64)[order],
-        shares=np.log(n / whole[kind])[order].astype(np.float32),
-        other=np.log(rest / left / whole).astype(np.float32),
+        by_pair=train_network(triples).log_probabilities().astype(np.float32).ravel(),
+        whole=np.log(triples.sum(0) + 1),  # one more for words that were never counted
+        words=keys[order],
+        logs=np.log(top["n"].to_numpy(float))[order],
+        counts=words,
     )
 
 
-def score_text(text: Column | str, model: WordModel) -> Column:
-    """``(n_words, log_likelihood)`` of each text."""
-    shared = SparkSession.active().sparkContext.broadcast(model)  # a few megabytes, whatever the corpus
+def score_documents(docs: DataFrame, model: WordModel) -> DataFrame:
+    """``doc_id, n_words, log_likelihood`` of each document."""
+    # A few megabytes, whatever the corpus.
+    shared = docs.sparkSession.sparkContext.broadcast((model.by_pair, model.whole, model.words, model.logs))
 
     def score(texts: pa.Array) -> pa.Array:
-        m = shared.value
+        by_pair, whole, words, logs = shared.value
         counts, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
+        others, n_others = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
         for hashes, classes, pairs, n_words in _words(texts):
-            at = np.minimum(np.searchsorted(m.words, hashes), max(len(m.words) - 1, 0))
-            known = m.words[at] == hashes if len(m.words) else np.zeros(len(hashes), bool)
-            share = m.other[classes]
-            share[known] = m.shares[at[known]]
-            each = m.by_pair[pairs * CLASSES + classes] + share
+            at = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
+            known = words[at] == hashes if len(words) else np.zeros(len(hashes), bool)
+            each = by_pair[pairs * CLASSES + classes] - whole[classes]
+            each[known] += logs[at[known]]
+            text = np.repeat(np.arange(len(n_words)), n_words)
             counts.append(n_words)
-            sums.append(np.bincount(np.repeat(np.arange(len(n_words)), n_words), each, len(n_words)))
-        columns = [pa.array(np.concatenate(counts)), pa.array(np.concatenate(sums))]
-        return pa.StructArray.from_arrays(columns, ["n_words", "log_likelihood"])
-
-    return F.arrow_udf(score, "struct<n_words: bigint, log_likelihood: double>")(text)
+            sums.append(np.bincount(text, each, len(n_words)))
+            others.append(hashes[~known])
+            n_others.append(np.bincount(text[~known], minlength=len(n_words)))
+        bounds = pa.array(np.cumsum(np.concatenate(n_others)).astype(np.int32))
+        keys = pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(others).view(np.int64)))
+        columns = [pa.array(np.concatenate(counts)), pa.array(np.concatenate(sums)), keys]
+        return pa.StructArray.from_arrays(columns, ["n_words", "known", "others"])
+
+    scored = F.arrow_udf(score, "struct<n_words: bigint, known: double, others: array<bigint>>")("text")
+    rows = materialize(
+        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", scored.alias("s")).select("row", "doc_id", "s.*")
+    )
+    others = (
+        rows.select("row", F.explode("others").alias("key"))
+        .join(model.counts.where("n > 1"), "key")  # the log of 1 adds nothing
+        .groupBy("row")
+        .agg(F.sum(F.log("n")).alias("rest"))
+    )
+    return rows.join(others, "row", "left").select(
+        "doc_id", "n_words", (F.col("known") + F.coalesce("rest", F.lit(0.0))).alias("log_likelihood")
+    )
 
 
 def likelihood_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pseudo-log-likelihood of every document, whole and by word."""
     docs = read_table(spark, tables_dir, "documents")
-    scored = docs.select("doc_id", score_text("text", fit(docs)).alias("s")).select("doc_id", "s.*")
+    scored = score_documents(docs, fit(docs))
     return scored.withColumn("per_word", F.col("log_likelihood") / F.nullif("n_words", F.lit(0)))

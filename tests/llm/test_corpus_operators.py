@@ -154,10 +154,23 @@ def test_word_order_raises_the_likelihood(spark):
     model = pseudo_likelihood.fit(frame)
     mixed = " ".join(sorted(rows[0][1].split()))
     pair = spark.createDataFrame([(1, rows[0][1]), (2, mixed), (3, None)], "doc_id long, text string")
-    score = {r[0]: r[1] for r in pair.select("doc_id", pseudo_likelihood.score_text("text", model)["log_likelihood"]).collect()}
+    score = {r["doc_id"]: r["log_likelihood"] for r in pseudo_likelihood.score_documents(pair, model).collect()}
     assert score[1] > score[2] and score[3] == 0
 
 
+def test_every_word_has_its_own_count(spark):
+    # Made-up words of one class (same ending), all but one beyond the broadcast table.
+    counts = {"topword": 50, "midword": 20, "lowword": 4, "oneword": 1}
+    rows = [(i, w) for i, w in enumerate(w for w, n in counts.items() for _ in range(n))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    pair = spark.createDataFrame([(w, w) for w in [*counts, "newword"]], "doc_id string, text string")
+    for frequent in (1, 100):
+        model = pseudo_likelihood.fit(frame, frequent)
+        score = {r["doc_id"]: r["log_likelihood"] for r in pseudo_likelihood.score_documents(pair, model).collect()}
+        for word, n in (counts | {"newword": 1}).items():
+            assert score[word] - score["oneword"] == pytest.approx(np.log(n))
+
+
 def test_byte_pairs_round_trip(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE)
     reference = tiktoken.Encoding("t", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=tokens.read_ranks(path), special_tokens={})
