@@ -1,11 +1,11 @@
 """Licence scan: names of licences, and notices found through their rare words.
 
-Each licence notice is indexed by word and position.  In a document, only words
-that occur in some notice matter, and of those the ones that are rarest over all
-documents are looked up.  A notice that stands in the document has its words at
-the same distances, so postings are intersected by relative position: the hits
-of one notice that agree on where it would begin are added up, weighted by
-rarity.  A match must also hold the notice's key phrase word for word.
+Each licence notice is indexed by word and position, very common words left out.
+All of its words are looked up in a document, whatever other notices stand there.
+A notice that stands in the document has its words at the same distances, so
+postings are intersected by relative position: the hits of one notice that agree
+on where it would begin are added up, weighted by their rarity over all
+documents.  A match must also hold the notice's key phrase word for word.
 
 Everything is DataFrame functions.  Words are runs of letters, digits and
 characters beyond ASCII, lower-cased.  A null or empty text has no words and no
@@ -14,7 +14,7 @@ labels; repeated rows are scanned each on its own; other columns are not read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -37,7 +37,6 @@ NOTICES = [
     ("mpl", "mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
 COMMON = set("a an and any are as by can in is it may not of or that the this to under use with you 0 2 4 v".split())
-RARE_WORDS = 8
 MIN_SCORE = 0.6
 
 SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
@@ -94,26 +93,14 @@ def notice_scores(hits: DataFrame) -> DataFrame:
     seen = words.select("row", "word").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     total = hits.agg(F.count(F.lit(1))).scalar()
     rarity = F.broadcast(seen.select("word", F.log((total + 1) / F.col("n")).alias("idf")))  # the notices' words at most
-    rarest = Window.partitionBy("row").orderBy(F.desc("idf"), "word")
-    chosen = (
-        words.join(postings.select("word").distinct(), "word", "left_semi")
-        .join(rarity, "word")
-        .withColumn("nth", F.dense_rank().over(rarest))
-        .where(F.col("nth") <= RARE_WORDS)
-    )
     aligned = (
-        chosen.join(postings, "word")
+        words.join(postings, "word")
+        .join(rarity, "word")
         .groupBy("row", "label", (F.col("pos") - F.col("at")).alias("begin"))
         .agg(F.sum("idf").alias("held"))
     )
-    weights = postings.join(rarity, "word", "left").select("label", "word", F.coalesce("idf", F.log(total + 1)).alias("idf"))
-    heaviest = Window.partitionBy("label").orderBy(F.desc("idf"), "word")
-    possible = (
-        weights.withColumn("nth", F.row_number().over(heaviest))
-        .where(F.col("nth") <= RARE_WORDS)
-        .groupBy("label")
-        .agg(F.sum("idf").alias("whole"))
-    )
+    weights = postings.join(rarity, "word", "left").select("label", F.coalesce("idf", F.log(total + 1)).alias("idf"))
+    possible = weights.groupBy("label").agg(F.sum("idf").alias("whole"))
     return (
         aligned.groupBy("row", "label")
         .agg(F.max("held").alias("held"))

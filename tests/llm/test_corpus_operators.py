@@ -190,6 +190,13 @@ def test_licence_names_and_notices(spark):
     assert got[3]["n_words"] == 0 and got[4]["labels"] == ""
 
 
+def test_a_file_with_two_notices_has_both_labels(spark):
+    both = " ".join(notice for label, _, notice in licenses.NOTICES if label in ("mit", "bsd"))
+    rows = [(1, both), *[(i, "some other text") for i in range(2, 9)]]
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == "bsd,mit" and got[2] == ""
+
+
 def test_repeated_lines_go(docs):
     cut = line_dedup.drop_repeated_lines(docs)
     got = {r["doc_id"]: (r["n_dropped_lines"], r["text"]) for r in cut.collect()}
