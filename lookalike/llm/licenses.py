@@ -63,15 +63,21 @@ def _starts(hits: Column, phrase: str) -> Column:
 
 
 def word_hits(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, n_words, hits``: where each document has words of a licence (null: nowhere)."""
+    """``row, doc_id, n_words, held, hits``: the notices' words that each document holds, and
+    where it has words of a licence (null: no phrase can stand there)."""
     lower = F.lower(F.coalesce("text", F.lit("")))
-    found = F.regexp_extract_all("lower", F.lit(WORD), F.lit(0))
-    placed = F.transform(found, lambda w, i: F.struct(w.alias("word"), i.alias("pos")))
-    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", lower.alias("lower")).select(
-        "row",
-        "doc_id",
-        F.regexp_count("lower", F.lit(WORD)).cast("long").alias("n_words"),
-        F.when(F.col("lower").rlike(WORTH_A_LOOK), F.filter(placed, lambda h: h["word"].isin(_vocabulary()))).alias("hits"),
+    placed = F.transform("found", lambda w, i: F.struct(w.alias("word"), i.alias("pos")))
+    vocabulary = F.array(*[F.lit(w) for w in _vocabulary()])
+    return (
+        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", lower.alias("lower"))
+        .select("row", "doc_id", "lower", F.regexp_extract_all("lower", F.lit(WORD), F.lit(0)).alias("found"))
+        .select(
+            "row",
+            "doc_id",
+            F.size("found").cast("long").alias("n_words"),
+            F.array_intersect("found", vocabulary).alias("held"),
+            F.when(F.col("lower").rlike(WORTH_A_LOOK), F.filter(placed, lambda h: h["word"].isin(_vocabulary()))).alias("hits"),
+        )
     )
 
 
@@ -90,7 +96,7 @@ def notice_scores(hits: DataFrame) -> DataFrame:
         )
     )
     words = hits.where(F.size("hits") > 0).select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
-    seen = words.select("row", "word").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    seen = hits.select(F.explode("held").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     total = hits.agg(F.count(F.lit(1))).scalar()
     rarity = F.broadcast(seen.select("word", F.log((total + 1) / F.col("n")).alias("idf")))  # the notices' words at most
     aligned = (

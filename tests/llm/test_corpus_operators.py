@@ -197,6 +197,15 @@ def test_a_file_with_two_notices_has_both_labels(spark):
     assert got[1] == "bsd,mit" and got[2] == ""
 
 
+def test_rarity_counts_every_document(spark):
+    # Made up: "person" is an everyday word here, but only in texts without a word of licences.
+    notice = next(n for label, _, n in licenses.NOTICES if label == "mit")
+    rows = [(1, notice), (2, notice.replace("person", "being")), *[(i, "a person came") for i in range(3, 60)]]
+    hits = licenses.word_hits(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    score = {r["row"]: r["score"] for r in licenses.notice_scores(hits).where("label = 'mit'").collect()}
+    assert score[0] == 1 and score[1] > 0.99
+
+
 def test_repeated_lines_go(docs):
     cut = line_dedup.drop_repeated_lines(docs)
     got = {r["doc_id"]: (r["n_dropped_lines"], r["text"]) for r in cut.collect()}
