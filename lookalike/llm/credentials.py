@@ -3,9 +3,9 @@
 Three patterns speak for themselves: a value assigned to a secret's name, an
 access identifier and a long hexadecimal string.  Others (a bare key, a service
 address, an account name) are harmless alone.  They are reported when parts that
-complete each other lie close together in one scope: a key beside an access
-identifier, an address beside a secret, an account beside a password.  A scope is
-a paragraph; parts are linked by an interval join over their sorted positions.
+complete each other lie in one scope: a key with an access identifier, an address
+with a secret, an account with a password.  A scope is a paragraph, or a block of
+settings with all its blank lines; how far apart the parts stand doesn't matter.
 
 Positions are code points, the end exclusive.  A null or empty text has no
 spans; repeated rows are scanned each on its own; other columns are not read.
@@ -27,7 +27,6 @@ from .arrow_text import slices, text_bytes
 STRONG = ("assign", "access", "hex")
 KINDS = (*STRONG, "key", "endpoint", "account")
 MIN_ASSIGNED = 12
-REACH = 300  # characters between parts that may belong together
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -37,7 +36,9 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KEY = re.compile(r"(?<![A-Za-z0-9+/])(?=[^\s]*[a-z])(?=[^\s]*[A-Z])(?=[^\s]*[0-9])[A-Za-z0-9+/]{32,}={0,2}(?![A-Za-z0-9+/=])")
 ENDPOINT = re.compile(r"""(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+""")
 ACCOUNT = re.compile(r"""\b(?:user(?:name)?|login|client_?id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.ASCII | re.IGNORECASE)
-SCOPE_END = re.compile(r"\n[^\S\n]*\n")
+BLANK = re.compile(r"\n(?:[^\S\n]*\n)+")
+# A named value, a comment or a value alone; a blank line between two of them doesn't end a block of settings.
+SETTING = re.compile(r"""[^\S\n]*(?:(?:[-*]\x20+)?["']?[\w.-]+(?:\x20[\w.-]+){0,4}["']?\x20*[:=]|#|//|;|(?!\[)\S+[^\S\n]*(?:\n|\Z))""")
 
 # What a weak part needs beside it.
 COMPLEMENTS = {
@@ -62,30 +63,24 @@ def _with_run(member: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarra
     return hit
 
 
+def scope_ends(text: str) -> list[int]:
+    """Where a blank line ends a scope."""
+    return [
+        m.start()
+        for m in BLANK.finditer(text)
+        if not (SETTING.match(text, text.rfind("\n", 0, m.start()) + 1) and SETTING.match(text, m.end()))
+    ]
+
+
 def link_parts(text: str, strong: list[Span], weak: list[Span]) -> list[Span]:
-    """The weak spans that have a complement within reach in their scope."""
-    breaks = [m.start() for m in SCOPE_END.finditer(text)]
-    by_kind: dict[str, list[tuple[int, int]]] = {}
-    for kind, start, end in sorted(strong + weak, key=lambda s: s[1:]):
-        by_kind.setdefault(KINDS[kind], []).append((start, end))
-    longest = {kind: max(b - a for a, b in spans) for kind, spans in by_kind.items()}
-    linked = []
-    for kind, start, end in weak:
-        scope = bisect_left(breaks, start)
-        low = breaks[scope - 1] if scope else 0
-        high = breaks[scope] if scope < len(breaks) else len(text)
-        for other in COMPLEMENTS[KINDS[kind]]:
-            spans = by_kind.get(other, [])
-            i = bisect_left(spans, (max(low, start - REACH - longest.get(other, 0)), 0))
-            while i < len(spans) and spans[i][0] <= min(high, end + REACH):
-                if spans[i][1] >= start - REACH:
-                    linked.append((kind, start, end))
-                    break
-                i += 1
-            else:
-                continue
-            break
-    return linked
+    """The weak spans that have a complement in their scope."""
+    ends = scope_ends(text)
+    held = {(bisect_left(ends, start), KINDS[kind]) for kind, start, _ in strong + weak}
+    return [
+        (kind, start, end)
+        for kind, start, end in weak
+        if any((bisect_left(ends, start), other) in held for other in COMPLEMENTS[KINDS[kind]])
+    ]
 
 
 def find_secrets(text: str, hexes: bool = True, keys: bool = True) -> list[Span]:

@@ -114,6 +114,15 @@ def test_weak_secrets_need_company():
     assert [k for k, _, _ in credentials.find_secrets(f"id {KEY}\n\nand {weak} there")] == [1]
 
 
+def test_settings_belong_together_over_blank_lines_and_distance():
+    secret = "k9" + "aB3" * 12  # made up, like the identifier
+    apart = f"Access key ID: {KEY}\n\nSecret access key: {secret}\n"
+    far = f"id = {KEY}\n" + "colour = blue\n" * 40 + f"value = {secret}\n"
+    for text in (apart, far):
+        assert [text[a:b] for _, a, b in credentials.find_secrets(text)] == [KEY, secret]
+    assert len(credentials.find_secrets(f"[one]\nid = {KEY}\n\n[two]\nvalue = {secret}\n")) == 1
+
+
 def test_redaction_masks_only_secrets(spark):
     rows = [(1, f"é id {KEY} end"), (2, "clean text"), (3, None), (4, 'token = "0123456789abcdef0123"!')]
     got = dict(map(tuple, credentials.redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
