@@ -6,7 +6,7 @@ capitals, repetition, separators) and what its neighbours look like.  A document
 stays when at least half of its words lie in lines that Viterbi decoding calls
 content.  Line labels for training come from document labels: the lines of a
 poor document count as boilerplate, those of a good one as content.  The chain
-is trained with numpy on a bounded sample of the labelled documents.
+is trained with numpy on all lines of a bounded sample of the labelled documents.
 
 Defined results: a null or blank text has no words and fails the base rules;
 a repeated row is judged once for each time it occurs; other columns of the
@@ -30,7 +30,7 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 TRAINING_DOCUMENTS_PER_CLASS = 400
-TRAINING_LINES_PER_DOCUMENT = 24
+RUN_LINES = 24  # training cuts texts into runs, so one long text does not pad all others
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 UPPER = np.isin(np.arange(256), np.arange(65, 91))
@@ -80,16 +80,24 @@ ACCEPT_ALL = LineChain(np.zeros(N_FEATURES), np.zeros((2, 2)))
 
 
 def fit_chain(features: list[np.ndarray], good: np.ndarray, rounds: int = 150, rate: float = 0.2) -> LineChain:
-    """Maximum likelihood with a small ridge, by Adam over forward-backward gradients."""
+    """Maximum likelihood with a small ridge, by Adam over forward-backward gradients.
+
+    ``features`` has the lines of each text.  All of them count, in successive
+    runs; each text of a kind weighs the same, however long it is.
+    """
     if not len(features) or good.all() or not good.any():
         return ACCEPT_ALL
-    n, longest = len(features), max(map(len, features))
+    weight = np.where(good, GOOD_SHARE / good.sum(), (1 - GOOD_SHARE) / (~good).sum())
+    cuts = [(i, a) for i, f in enumerate(features) for a in range(0, len(f), RUN_LINES)]
+    text = np.array([i for i, _ in cuts])
+    runs = [features[i][a : a + RUN_LINES] for i, a in cuts]
+    weight = weight[text] * [len(run) / len(features[i]) for run, i in zip(runs, text)]
+    n, longest = len(runs), max(map(len, runs))
     x = np.zeros((n, longest, N_FEATURES))
     there = np.zeros((n, longest))
-    for i, f in enumerate(features):
+    for i, f in enumerate(runs):
         x[i, : len(f)], there[i, : len(f)] = f, 1
-    label = good.astype(float)
-    weight = np.where(good, GOOD_SHARE / good.sum(), (1 - GOOD_SHARE) / (~good).sum())
+    label = good[text].astype(float)
     pairs = (weight * np.maximum(there.sum(1) - 1, 0)) / there.sum(1)
     emit, step = np.zeros(N_FEATURES), np.zeros((2, 2))
     moments = [np.zeros(N_FEATURES + 4), np.zeros(N_FEATURES + 4)]
@@ -236,9 +244,7 @@ def _line_features(texts: pa.Array) -> pa.Array:
     for _, _, data, offsets in slices(*text_bytes(texts)):
         _, features, _, n_lines = describe(data, offsets)
         ends = np.cumsum(n_lines)
-        out += [
-            features[e - n : e][:TRAINING_LINES_PER_DOCUMENT].astype(np.float32).tobytes() for e, n in zip(ends, n_lines)
-        ]
+        out += [features[e - n : e].astype(np.float32).tobytes() for e, n in zip(ends, n_lines)]
     return pa.array(out, pa.binary())
 
 
@@ -246,7 +252,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_DO
     """Fit the labeller on at most ``per_class`` documents of each quality (0 and 1).
 
     The sample takes the smallest hashes of the ids, so it is the same on every
-    run, and brings only the features of a document's first lines together.
+    run, and brings only the features of these documents' lines together.
     """
     known = labels.where(F.col("doc_id").isNotNull()).select("doc_id", "quality").distinct()
     picked = [

@@ -106,6 +106,15 @@ def test_quality_counts_and_training(spark, docs, tiny):
     assert clean.where("kept").count() >= 0.9 * clean.count()
 
 
+def test_training_sees_the_end_of_long_texts(spark):
+    # Made-up texts that differ only after their thirtieth line.
+    start = "".join(f"line {i} has some plain words\n" for i in range(30))
+    rows = [(i, start + ("# | * & menu\n" * 10 if i % 2 else "and ends well\n")) for i in range(8)]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i, _ in rows], "doc_id long, quality int")
+    chain = line_quality.train_chain(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    assert chain.emit[2] < -0.1  # the weight of symbols
+
+
 def test_weak_secrets_need_company():
     weak = "k9" + "aB3" * 12
     alone, near = f"see {weak} there", f"id {KEY} and {weak} there"
