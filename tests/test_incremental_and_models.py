@@ -52,3 +52,9 @@ def test_recommended_receivers_are_new_to_the_wallet(spark, tiny):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     rows = recommended.collect()
     assert rows and not used & {(r["actor"], r["item"]) for r in rows}
+
+
+def test_every_receiver_reached_through_shared_users_is_a_candidate(spark):
+    edges = [("new", "hub"), *[("old", item) for item in ["hub", *(f"r{i}" for i in range(70))]]]
+    found = learning.unused_receivers(spark.createDataFrame(edges, "actor string, item string")).collect()
+    assert sorted(map(tuple, found)) == sorted(("new", f"r{i}") for i in range(70))
