@@ -58,7 +58,7 @@ def transform(rows: np.ndarray) -> np.ndarray:
     """
     out = rows
     for step in (1 << i for i in range(COMPONENTS.bit_length() - 1)):
-        pairs = out.reshape(len(rows), -1, 2, step)
+        pairs = out.reshape(len(rows), COMPONENTS // (2 * step), 2, step)
         out = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], axis=2).reshape(len(rows), COMPONENTS)
     return out
 

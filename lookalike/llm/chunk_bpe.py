@@ -23,6 +23,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -47,10 +48,9 @@ MAY_END_SPACE[[c.encode()[-1] for c in WHITE_SPACE]] = True
 
 def _smallest_ahead(values: np.ndarray, reach: int) -> np.ndarray:
     """The smallest of each value and the ``reach - 1`` after it (``reach`` is a power of two)."""
-    out, step = values, 1
-    while step < reach:
-        out = np.minimum(out, np.concatenate([out[step:], np.full(min(step, len(out)), np.uint64(2**64 - 1))]))
-        step *= 2
+    out = values.copy()
+    for step in (1 << i for i in range(reach.bit_length() - 1)):
+        out[:-step] = np.minimum(out[:-step], out[step:])
     return out
 
 
@@ -61,7 +61,7 @@ def content_cuts(data: np.ndarray, offsets: np.ndarray, reach: int = REACH) -> n
     hashes, base = BYTE_CODE[data], powers(ROLLING)
     for size in (1 << i for i in range(ROLLING.bit_length() - 1)):
         hashes = hashes[:-size] * base[size] + hashes[size:]
-    hashes = mix(hashes)
+    hashes = (mix(hashes) >> np.uint64(32)).astype(np.uint32)
     ahead = _smallest_ahead(hashes, reach)
     # Strictly smaller than all around, so that a text that repeats itself is not cut to shreds.
     at = np.arange(reach, len(hashes) - reach)
@@ -93,7 +93,7 @@ class ChunkEncoder:
 
         def encode_new(pieces: list[str]) -> Iterator[tuple[str, bytes]]:
             found = encoder.encode_batch_fast(pieces, add_special_tokens=False)
-            return ((piece, np.array(one.ids, "<u4").tobytes()) for piece, one in zip(pieces, found))
+            return ((piece, pack(f"<{len(ids)}I", *ids)) for piece, ids in zip(pieces, (one.ids for one in found)))
 
         self.words = WordCache(encode_new)
         self.kept_bytes, self.held = kept_bytes, 0
