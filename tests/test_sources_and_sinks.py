@@ -129,14 +129,13 @@ def test_json_documents_keep_every_field_as_text(spark, scratch):
 
 
 def test_csv_export_round_trips_awkward_ids(spark, scratch):
-    from lookalike.plans.collections import export_edges_csv
+    from lookalike.plans.collections import EdgeExport
 
     # Made-up ids with commas, quotes, new lines and number-like text.
     rows = [("a,b", 'say "hi"', 1), ("line\nbreak", "007", 2), ("NA", " spaced ", 3)]
     edges = spark.createDataFrame(rows, "actor string, item string, interactions bigint")
     target = os.path.join(scratch, "export")
-    export_edges_csv(spark, edges, target)
-    again = export_edges_csv(spark, edges, target).collect()
+    again = EdgeExport(spark, target).replace(edges).collect()
     assert sorted(map(tuple, again)) == sorted(rows)
     first_line = open(
         next(os.path.join(dp, f) for dp, _, fs in os.walk(target) for f in fs if f.endswith(".csv") and os.path.getsize(os.path.join(dp, f)))
