@@ -10,9 +10,11 @@ ordered pair still meets exactly once, and no join key carries more than about
 ``block_size^2`` output rows.  Items with at most ``block_size`` members are not
 replicated at all.
 
-Both orders of a pair score the same, so the join yields each pair once
-(``key_1 <= key_2``) and the aggregated table is mirrored.  Degrees are attached
-to each edge before the join, so the pair table is never joined again.
+Both orders of a pair score the same, so scoring meets each pair once and mirrors
+the aggregated table.  Members are put in the order of a hash and blocks are ranges
+of it; only block pairs with ``left <= right`` are made, which is half of the work.
+Degrees are attached to each edge before the join, so the pair table is never
+joined again.
 """
 
 from __future__ import annotations
@@ -22,10 +24,12 @@ from pyspark.sql import functions as F
 
 # Members per block of one item in the self-join; bounds a join key to ~1e6 pair rows.
 DEFAULT_BLOCK_SIZE = 1000
+# Bits of the hash that orders members.
+PLACE_BITS = 31
 
 
 def block_count(size_col: str, block_size: int) -> Column:
-    """Blocks on each side of the join for a group of this size; their pairs are as many squared."""
+    """Blocks on each side of the join for a group of this size."""
     return F.greatest(F.lit(1), F.ceil(F.col(size_col) / F.lit(block_size))).cast("int")
 
 
@@ -67,6 +71,38 @@ def blocked_pairs(
     return left.join(right, [group, "_b1", "_b2"]).drop("_b1", "_b2")
 
 
+def unordered_pairs(
+    members: DataFrame,
+    group: str,
+    member: str,
+    carry: tuple[str, ...] = (),
+    size_col: str | None = None,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+) -> DataFrame:
+    """Each pair of members (self pairs included) once within each group.
+
+    Takes and returns the same columns as :func:`blocked_pairs`.  Which member comes
+    first is the same in every group, and follows a hash rather than the names.  A
+    group of ``s`` blocks has ``s * (s + 1) / 2`` join keys.
+    """
+    if size_col is None:
+        sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("_group_size"))
+        members = members.join(sizes, group)
+        size_col = "_group_size"
+    place = F.shiftrightunsigned(F.xxhash64(F.col(member)), 64 - PLACE_BITS)
+    blocked = members.withColumn("_s", block_count(size_col, block_size)).withColumn("_h", place)
+    blocked = blocked.withColumn("_b", F.shiftright(F.col("_h") * F.col("_s"), PLACE_BITS).cast("int"))
+
+    def side(number: int, own: str, other: str, others: Column) -> DataFrame:
+        columns = [F.col(c).alias(f"{c}_{number}") for c in (member, *carry)]
+        return blocked.select(group, *columns, F.col("_h").alias(f"_h{number}"), F.col("_b").alias(own), F.explode(others).alias(other))
+
+    left = side(1, "_b1", "_b2", F.sequence(F.col("_b"), F.col("_s") - 1))
+    right = side(2, "_b2", "_b1", F.sequence(F.lit(0), F.col("_b")))
+    in_order = (F.col("_h1") < F.col("_h2")) | ((F.col("_h1") == F.col("_h2")) & (F.col(f"{member}_1") <= F.col(f"{member}_2")))
+    return left.join(right, [group, "_b1", "_b2"]).where(in_order).drop("_b1", "_b2", "_h1", "_h2")
+
+
 def blocked_join(
     left: DataFrame,
     right: DataFrame,
@@ -140,10 +176,8 @@ def cosine_scores(
     cols = [key, via] + ([size_col] if size_col else [])
     edges = kept.select(*cols)
     with_degree = edges.join(degrees(edges, key), key)
-    pairs = blocked_pairs(with_degree, via, key, carry=("degree",), size_col=size_col, block_size=block_size)
-    grouped = pairs.where(F.col(f"{key}_1") <= F.col(f"{key}_2")).groupBy(f"{key}_1", f"{key}_2", "degree_1", "degree_2").agg(
-        F.count(F.lit(1)).alias("shared")
-    )
+    pairs = unordered_pairs(with_degree, via, key, carry=("degree",), size_col=size_col, block_size=block_size)
+    grouped = pairs.groupBy(f"{key}_1", f"{key}_2", "degree_1", "degree_2").agg(F.count(F.lit(1)).alias("shared"))
     score = F.col("shared") / (F.sqrt(F.col("degree_1")) * F.sqrt(F.col("degree_2")))
     out = [F.col(f"{key}_1"), F.col(f"{key}_2"), score.alias("similarity")]
     if with_shared:
@@ -153,6 +187,5 @@ def cosine_scores(
 
 def cooccurrence(kept: DataFrame, key: str = "actor", via: str = "item", block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """``<key>_1, <key>_2, shared``: shared ``via`` values per ordered pair."""
-    pairs = blocked_pairs(kept.select(key, via), via, key, block_size=block_size)
-    once = pairs.where(F.col(f"{key}_1") <= F.col(f"{key}_2"))
-    return mirrored(once.groupBy(f"{key}_1", f"{key}_2").agg(F.count(F.lit(1)).alias("shared")), key)
+    pairs = unordered_pairs(kept.select(key, via), via, key, block_size=block_size)
+    return mirrored(pairs.groupBy(f"{key}_1", f"{key}_2").agg(F.count(F.lit(1)).alias("shared")), key)

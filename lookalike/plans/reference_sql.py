@@ -438,6 +438,8 @@ STREAMING_BOT_ALERTS_SQL = f"""SELECT signer_account_id AS signer, date_trunc('h
   count(DISTINCT transaction_hash) AS transactions
 FROM signed_transactions WHERE starts_with(blob_name, '{TX_PREFIX}') AND signer_account_id IS NOT NULL
 GROUP BY 1, 2 HAVING count(DISTINCT transaction_hash) >= 3"""
+STREAMING_CLEAN_TRANSACTIONS_SQL = f"""SELECT DISTINCT * EXCLUDE (blob_name) FROM signed_transactions
+WHERE {TX_DAY} - CAST(block_timestamp AS DATE) <= 1"""
 STREAMING_BOUNDED_RECEIPT_MATCH_SQL = f"""WITH t AS (SELECT * FROM signed_transactions WHERE starts_with(blob_name, '{TX_PREFIX}')),
 a AS (SELECT * FROM action_receipt_actions WHERE starts_with(blob_name, '{ACT_PREFIX}'))
 SELECT signer_account_id AS actor, receiver_account_id AS item, count(*) AS interactions FROM (
@@ -535,6 +537,7 @@ STATEMENTS = {
     "streaming_edge_counts": QUARTER_EDGES_SQL,
     "streaming_receiver_popularity": STREAMING_RECEIVER_POPULARITY_SQL,
     "streaming_bot_alerts": STREAMING_BOT_ALERTS_SQL,
+    "streaming_clean_transactions": STREAMING_CLEAN_TRANSACTIONS_SQL,
     "streaming_bounded_receipt_match": STREAMING_BOUNDED_RECEIPT_MATCH_SQL,
     "streaming_daily_edges_late_cutoff": STREAMING_DAILY_EDGES_LATE_CUTOFF_SQL,
     "streaming_similarity_refresh": SIMILARITY_FROM_EDGES_SQL,

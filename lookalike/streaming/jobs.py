@@ -16,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.paths import ACTIONS, DAILY, MAINNET, TRANSACTIONS, entity_prefix, file_day
 from ..operators.interactions import RECEIPT, RECEIVER, SIGNER
@@ -37,6 +38,9 @@ ACTION_SCHEMA = (
 )
 SCHEMAS = {TRANSACTIONS: TRANSACTION_SCHEMA, ACTIONS: ACTION_SCHEMA}
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 RECORDS = f"{SIGNER} string, {RECEIVER} string, {RECEIPT} string"
 RECEIPTS = "receipt_id string"
 EDGE_DELTA = "actor string, item string, interactions bigint"
@@ -47,15 +51,25 @@ def log_stream(spark: SparkSession, folder: str, entity: str, files_per_trigger:
     return spark.readStream.schema(SCHEMAS[entity]).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
 
 
-def run_to_end(stream: DataFrame, process, checkpoint: str) -> None:
-    """Process everything available now through ``process(batch, batch_id)``, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def run_to_end(stream: DataFrame, process, checkpoint: str) -> StreamingQuery:
+    """Process everything available now through ``process(batch, batch_id)``, then stop.
+
+    Keyed state lies in RocksDB on the executors' disks, not in their heap.
+    """
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (
+            stream.writeStream.foreachBatch(process)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        conf.set(STATE_STORE, before)
     query.awaitTermination()
+    return query
 
 
 def _mainnet_daily(rows: DataFrame, entity: str) -> DataFrame:
@@ -207,10 +221,14 @@ class BoundedReceiptMatch:
     Both sides carry an event-time watermark (``lateness``), so Spark drops join
     state once no later row can match it; a record matched by several actions
     is kept once by keyed state under the same watermark, and the sink appends
-    per-batch counts.
+    per-batch counts.  Rows that arrive behind the watermark can't be matched any
+    more; ``late_rows`` tells how many there were.
     """
 
+    LATE = "batch bigint, rows bigint"
+
     def __init__(self, spark: SparkSession, state_root: str, horizon: str = "24 hours", lateness: str = "3 days"):
+        self.late = BatchTables(spark, f"{state_root}/late")
         self.spark = spark
         self.horizon = horizon
         self.lateness = lateness
@@ -246,7 +264,16 @@ class BoundedReceiptMatch:
             .select(SIGNER, RECEIVER, RECEIPT, "tx_time")
             .dropDuplicates([SIGNER, RECEIVER, RECEIPT, "tx_time"])
         )
-        run_to_end(matched, self.process, self.checkpoint)
+        query = run_to_end(matched, self.process, self.checkpoint)
+        dropped = [(p.batchId, sum(o.numRowsDroppedByWatermark for o in p.stateOperators)) for p in query.recentProgress]
+        late = [row for row in dropped if row[1]]
+        if late and not self.late.has(late[-1][0]):
+            self.late.commit(late[-1][0], {"late": self.spark.createDataFrame(late, self.LATE).coalesce(1)})
+
+    def late_rows(self) -> DataFrame:
+        """One row: ``late_rows``, how many rows came too late to be matched."""
+        late = self.late.read("late", self.LATE)
+        return late.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("late_rows"))
 
     def edges(self) -> DataFrame:
         records = self.state.read("records", RECORDS).distinct()
@@ -314,6 +341,51 @@ class DailyEdgesWithCutoff:
         )
 
 
+class CleanTransactions:
+    """The transactions of the daily exports without repeats, kept up for as long as files arrive.
+
+    A transaction may be exported again up to ``max_delay_days`` after the day it happened;
+    rows of later files are left out and counted.  Files come in the order of
+    their days.  A copy of a row can therefore follow by that many days at most, and Spark's
+    keyed state forgets each row once the files are past them: what is
+    remembered covers a few days, however long the job has been running.
+    """
+
+    COLUMNS = [c.split()[0] for c in TRANSACTION_SCHEMA.split(", ") if not c.startswith("blob_name")]
+    ROWS = ", ".join(c for c in TRANSACTION_SCHEMA.split(", ") if not c.startswith("blob_name"))
+
+    def __init__(self, spark: SparkSession, state_root: str, max_delay_days: int = 1):
+        self.spark = spark
+        self.max_delay = max_delay_days
+        self.state = BatchTables(spark, f"{state_root}/state")
+        self.late = BatchTables(spark, f"{state_root}/late")
+        self.checkpoint = f"{state_root}/checkpoint"
+
+    def run(self, tx_folder: str) -> StreamingQuery:
+        rows = _mainnet_daily(log_stream(self.spark, tx_folder, TRANSACTIONS), TRANSACTIONS).where(F.col("file_day").isNotNull())
+        late = F.datediff("file_day", F.to_date("block_timestamp")) > self.max_delay
+
+        def keep(batch: DataFrame, batch_id: int) -> None:
+            if not self.state.has(batch_id):
+                self.state.commit(batch_id, {"rows": batch.select(self.COLUMNS)})
+
+        def count(batch: DataFrame, batch_id: int) -> None:
+            if not self.late.has(batch_id):
+                self.late.commit(batch_id, {"late": batch.agg(F.count(F.lit(1)).alias("rows"))})
+
+        run_to_end(rows.where(late).select("file_day"), count, f"{self.checkpoint}/late")
+        on_time = rows.where(~late).withColumn("seen", F.col("file_day").cast("timestamp"))
+        once = on_time.withWatermark("seen", f"{self.max_delay} days").dropDuplicatesWithinWatermark(self.COLUMNS)
+        return run_to_end(once, keep, f"{self.checkpoint}/rows")
+
+    def transactions(self) -> DataFrame:
+        return self.state.read("rows", self.ROWS)
+
+    def late_rows(self) -> DataFrame:
+        """One row: ``late_rows``, how many rows were left out."""
+        return self.late.read("late", "rows bigint").agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("late_rows"))
+
+
 class WindowedRecords:
     """Deduplicated records and receipts by file day, for windows that slide with the data.
 

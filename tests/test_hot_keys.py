@@ -3,7 +3,7 @@ blocked joins keep every join key bounded and the results unchanged."""
 
 from pyspark.sql import functions as F
 
-from lookalike.operators.pairs import block_count, blocked_join, blocked_pairs, cosine_scores
+from lookalike.operators.pairs import block_count, blocked_join, blocked_pairs, cosine_scores, unordered_pairs
 
 
 def _edges(spark):
@@ -22,6 +22,27 @@ def test_blocks_bound_each_join_key(spark):
     assert pairs.where(F.col("item") == "router").count() == blocks["n"] ** 2
 
 
+def test_each_pair_meets_once_in_half_of_the_blocks(spark):
+    kept = _edges(spark)
+    pairs = unordered_pairs(kept, "item", "actor", block_size=50)
+    router = pairs.where(F.col("item") == "router")
+    n = kept.where(F.col("item") == "router").count()
+    assert router.count() == n * (n + 1) // 2 == router.distinct().count()
+    # Which of two actors comes first is the same for every item.
+    assert pairs.select(F.least("actor_1", "actor_2"), F.greatest("actor_1", "actor_2")).distinct().count() == (
+        pairs.select("actor_1", "actor_2").distinct().count()
+    )
+
+
+def test_pair_cost_counts_the_blocks_of_scoring(spark, tiny):
+    from lookalike.plans.reports import hot_item_pair_cost
+
+    for size in (3, 1000):
+        for r in hot_item_pair_cost(spark, tiny, size).collect():
+            per_side = -(-r["actors"] // size)
+            assert (r["pair_rows"], r["block_size"], r["blocks"]) == (r["actors"] ** 2, size, per_side * (per_side + 1) // 2)
+
+
 def test_blocked_scores_equal_unblocked(spark):
     kept = _edges(spark)
     small = {(r["actor_1"], r["actor_2"]): r["similarity"] for r in cosine_scores(kept, block_size=50).collect()}
