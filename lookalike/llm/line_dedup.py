@@ -11,7 +11,7 @@ within a short prefix of that order, so only prefixes are indexed.  What shares
 prefix word is first compared with the earliest set there, which settles most of
 a large group of near-copies in one comparison each.  Sets still standing are then
 compared with all earlier ones they share a prefix word with, if lengths, the
-word's position and a 64-bit summary of both sets allow a match.
+word's position and a 128-bit summary of both sets allow a match.
 
 Everything is DataFrame functions.  Words end at white space and are named by
 their hashes; lines without words are left alone.  A null text stays null.  Rows
@@ -29,7 +29,8 @@ from ..sources.tables import read_table
 from .scratch import Scratch
 
 PERCENT = 80
-CLASSES = 1 << 14  # of words, by hash; rarity is counted by class so that its table has a fixed size
+SUMMARIES = ("low", "high")  # the two halves of a set's summary
+CLASSES = 1 << 18  # of words, by hash; rarity is counted by class so that its table has a fixed size
 
 
 def _row_key() -> Column:
@@ -48,28 +49,32 @@ def _lines(docs: DataFrame) -> DataFrame:
     return parts.where(F.col("line").rlike(r"\S"))
 
 
-def rarity_ranks(docs: DataFrame) -> Column:
-    """An array constant with the rank of each class of words, the rarest first."""
+def rarity_levels(docs: DataFrame) -> Column:
+    """A binary constant with one byte for each class of words: how frequent it is, in steps of a factor of 1.4."""
     words = docs.select(F.explode(F.split("text", r"\s+")).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(CLASSES)).alias("class")).agg(F.count(F.lit(1)).alias("n"))
-    ranks = [0] * CLASSES
-    for rank, row in enumerate(counts.orderBy("n", "class").collect()):  # one row for each class at most
-        ranks[row["class"]] = rank
-    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
+    counts = words.groupBy(_word_class(F.xxhash64("word")).alias("class")).agg(F.count(F.lit(1)).alias("n"))
+    levels = bytearray(CLASSES)
+    for row in counts.select("class", F.floor(2 * F.log2("n")).alias("level")).where("level > 0").collect():  # one row for each class at most
+        levels[row["class"]] = row["level"]
+    return F.lit(levels)
+
+
+def _word_class(code: Column) -> Column:
+    return F.pmod(code, F.lit(CLASSES))
 
 
 def word_sets(docs: DataFrame, percent: int) -> DataFrame:
-    """For each line its set of words: id, size, a 64-bit summary and the rarest words.
+    """For each line its set of words: id, size, a 128-bit summary and the rarest words.
 
     Words are numbers that sort by rarity.  No filter follows the sorting, as it
     would be pushed below and the words worked out twice.
     """
-    ranks = rarity_ranks(docs)
+    levels = rarity_levels(docs)
 
     def number(word: Column) -> Column:
         code = F.xxhash64(word)
-        rank = F.element_at(ranks, (F.pmod(code, F.lit(CLASSES)) + 1).cast("int"))
-        return F.shiftleft(rank, 48).bitwiseOR(F.shiftrightunsigned(code, 16))
+        level = F.ascii(F.substring(levels, (_word_class(code) + 1).cast("int"), F.lit(1)).cast("string"))
+        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(code, 8))
 
     words = F.sort_array(F.array_distinct(F.transform(_words("line"), number)))
     size = F.size("words")
@@ -80,25 +85,29 @@ def word_sets(docs: DataFrame, percent: int) -> DataFrame:
         "line_no",
         F.xxhash64("words").alias("set_id"),
         size.alias("n"),
-        _summary("words").alias("bits"),
+        *[_summary("words", half).alias(name) for half, name in enumerate(SUMMARIES)],
         F.slice("words", F.lit(1), prefix).alias("prefix"),
     )
 
 
-def _summary(words: Column | str) -> Column:
-    """One bit for each word, of 64; the words of one set that another lacks show in part."""
-    one = F.lit(1).cast("long")
-    return F.aggregate(
-        words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int")))
-    )
+def _summary(words: Column | str, half: int) -> Column:
+    """One bit for each word whose number falls into this half of 128; the words of one set that another lacks show in part."""
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+
+    def add(bits: Column, word: Column) -> Column:
+        own = F.getbit(word, F.lit(6)) == half
+        return F.when(own, bits.bitwiseOR(F.call_function("shiftleft", one, word.bitwiseAND(63).cast("int")))).otherwise(bits)
+
+    return F.aggregate(words, none, add)
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
     """Neither set can have too many words that the other lacks."""
-    n_a, n_b, bits_a, bits_b = (F.col(c) for c in (f"{a}n", f"{b}n", f"{a}bits", f"{b}bits"))
+    n_a, n_b = F.col(f"{a}n"), F.col(f"{b}n")
     fits = 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
-    for x, y, n in ((bits_a, bits_b, n_a), (bits_b, bits_a, n_b)):
-        fits &= 100 * F.bit_count(x.bitwiseAND(F.bitwise_not(y))) <= (100 - percent) * n
+    for x, y, n in ((a, b, n_a), (b, a, n_b)):
+        lacking = sum(F.bit_count(F.col(f"{x}{c}").bitwiseAND(F.bitwise_not(f"{y}{c}"))) for c in SUMMARIES)
+        fits &= 100 * lacking <= (100 - percent) * n
     return fits
 
 
@@ -124,7 +133,7 @@ def _matching(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, percent: int
 def _entries(sets: DataFrame) -> DataFrame:
     """One row for each set and word of its prefix."""
     return sets.select(
-        "set_id", F.col("first.doc_id").alias("doc"), F.col("first.line_no").alias("line"), "n", "bits",
+        "set_id", F.col("first.doc_id").alias("doc"), F.col("first.line_no").alias("line"), "n", *SUMMARIES,
         F.posexplode("prefix").alias("at", "word"),
     )
 
@@ -136,10 +145,10 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     place = F.struct("doc_id", "line_no", "row_key")
     firsts = scratch.write(
         lines.groupBy("set_id").agg(
-            F.min(place).alias("first"), *[F.any_value(c).alias(c) for c in ("n", "bits", "prefix")]
+            F.min(place).alias("first"), *[F.any_value(c).alias(c) for c in ("n", *SUMMARIES, "prefix")]
         )
     )
-    earliest = F.struct("doc", "line", "set_id", "n", "bits")
+    earliest = F.struct("doc", "line", "set_id", "n", *SUMMARIES)
     heads = scratch.write(
         _entries(firsts)
         .withColumn("head", F.min(earliest).over(Window.partitionBy("word")))
