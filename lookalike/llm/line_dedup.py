@@ -8,8 +8,8 @@ judged against the lines as they came in.
 The join is exact.  Lines with equal word sets are one set with a first place.
 Words are ordered by rarity over all lines, and two similar sets share a word
 within a short prefix of that order, so only prefixes are indexed.  What shares a
-prefix word is first compared with the earliest set there, which settles most of
-a large group of near-copies in one comparison each.  Sets still standing are then
+prefix word is first compared with the earliest few sets there, which settles most of
+a large group of near-copies in few comparisons each.  Sets still standing are then
 compared with all earlier ones they share a prefix word with, if lengths, the
 word's position and a 128-bit summary of both sets allow a match.
 
@@ -29,6 +29,8 @@ from ..sources.tables import read_table
 from .scratch import Scratch
 
 PERCENT = 80
+OTHER_SPACE = "\t\n\v\f\r"
+HEADS = 4  # sets that all others with the same word are compared with first
 SUMMARIES = ("low", "high")  # the two halves of a set's summary
 CLASSES = 1 << 18  # of words, by hash; rarity is counted by class so that its table has a fixed size
 
@@ -37,8 +39,11 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _words(line: Column | str) -> Column:
-    return F.array_remove(F.split(line, r"\s+"), "")
+def _words(text: Column | str) -> Column:
+    """What stands between white space; splitting at one character is much faster than at a pattern."""
+    text = F.col(text) if isinstance(text, str) else text
+    plain = F.when(text.rlike(f"[{OTHER_SPACE}]"), F.translate(text, OTHER_SPACE, " " * len(OTHER_SPACE))).otherwise(text)
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -51,7 +56,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def rarity_levels(docs: DataFrame) -> Column:
     """A binary constant with one byte for each class of words: how frequent it is, in steps of a factor of 1.4."""
-    words = docs.select(F.explode(F.split("text", r"\s+")).alias("word"))
+    words = docs.select(F.explode(_words("text")).alias("word"))
     counts = words.groupBy(_word_class(F.xxhash64("word")).alias("class")).agg(F.count(F.lit(1)).alias("n"))
     levels = bytearray(CLASSES)
     for row in counts.select("class", F.floor(2 * F.log2("n")).alias("level")).where("level > 0").collect():  # one row for each class at most
@@ -102,13 +107,14 @@ def _summary(words: Column | str, half: int) -> Column:
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
-    """Neither set can have too many words that the other lacks."""
+    """Whether two sets can be similar, by the words that each must lack of the other."""
     n_a, n_b = F.col(f"{a}n"), F.col(f"{b}n")
-    fits = 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
-    for x, y, n in ((a, b, n_a), (b, a, n_b)):
-        lacking = sum(F.bit_count(F.col(f"{x}{c}").bitwiseAND(F.bitwise_not(f"{y}{c}"))) for c in SUMMARIES)
-        fits &= 100 * lacking <= (100 - percent) * n
-    return fits
+
+    def lacking(x: str, y: str) -> Column:
+        return sum(F.bit_count(F.col(f"{x}{c}").bitwiseAND(F.bitwise_not(f"{y}{c}"))) for c in SUMMARIES)
+
+    shared = F.least(n_a - lacking(a, b), n_b - lacking(b, a))
+    return (100 + percent) * shared >= percent * (n_a + n_b)
 
 
 def _matching(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
@@ -138,6 +144,21 @@ def _entries(sets: DataFrame) -> DataFrame:
     )
 
 
+def first_comparisons(entries: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``later, earlier`` of sets with the earliest ones that share a prefix word, if they can match."""
+    in_order = Window.partitionBy("word").orderBy("doc", "line", "set_id")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    found = F.struct("doc", "line", "set_id", "n", *SUMMARIES)
+    heads = F.array(*[F.nth_value(found, i + 1).over(whole) for i in range(HEADS)])
+    pairs = entries.withColumn("heads", heads).select("doc", "line", "set_id", "n", *SUMMARIES, F.explode("heads").alias("head"))
+    earlier = F.struct("head.doc", "head.line") < F.struct("doc", "line")
+    return (
+        pairs.where(earlier & _may_match("", "head.", percent))
+        .select(F.col("set_id").alias("later"), F.col("head.set_id").alias("earlier"))
+        .distinct()
+    )
+
+
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``row_key, line_no`` of every line that goes."""
     scratch = Scratch()
@@ -148,14 +169,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             F.min(place).alias("first"), *[F.any_value(c).alias(c) for c in ("n", *SUMMARIES, "prefix")]
         )
     )
-    earliest = F.struct("doc", "line", "set_id", "n", *SUMMARIES)
-    heads = scratch.write(
-        _entries(firsts)
-        .withColumn("head", F.min(earliest).over(Window.partitionBy("word")))
-        .where((F.struct("head.doc", "head.line") < F.struct("doc", "line")) & _may_match("", "head.", percent))
-        .select(F.col("set_id").alias("later"), F.col("head.set_id").alias("earlier"))
-        .distinct()
-    )
+    heads = scratch.write(first_comparisons(_entries(firsts), percent))
     settled = scratch.write(_matching(docs, heads, firsts, percent))
     standing = firsts.join(settled.withColumnRenamed("later", "set_id"), "set_id", "left_anti")
     rest = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
