@@ -11,7 +11,7 @@ within a short prefix of that order, so only prefixes are indexed.  What shares
 prefix word is first compared with the earliest few sets there, which settles most of
 a large group of near-copies in few comparisons each.  Sets still standing are then
 compared with all earlier ones they share a prefix word with, if lengths, the
-word's position and a 128-bit summary of both sets allow a match.
+word's position and a 256-bit summary of both sets allow a match.
 
 Everything is DataFrame functions.  Words end at white space and are named by
 their hashes; lines without words are left alone.  A null text stays null.  Rows
@@ -31,7 +31,7 @@ from .scratch import Scratch
 PERCENT = 80
 OTHER_SPACE = "\t\n\v\f\r"
 HEADS = 4  # sets that all others with the same word are compared with first
-SUMMARIES = ("low", "high")  # the two halves of a set's summary
+SUMMARIES = ("bits0", "bits1", "bits2", "bits3")  # the parts of a set's summary, of 64 bits each
 CLASSES = 1 << 18  # of words, by hash; rarity is counted by class so that its table has a fixed size
 
 
@@ -69,7 +69,7 @@ def _word_class(code: Column) -> Column:
 
 
 def word_sets(docs: DataFrame, percent: int) -> DataFrame:
-    """For each line its set of words: id, size, a 128-bit summary and the rarest words.
+    """For each line its set of words: id, size, a 256-bit summary and the rarest words.
 
     Words are numbers that sort by rarity.  No filter follows the sorting, as it
     would be pushed below and the words worked out twice.
@@ -90,17 +90,17 @@ def word_sets(docs: DataFrame, percent: int) -> DataFrame:
         "line_no",
         F.xxhash64("words").alias("set_id"),
         size.alias("n"),
-        *[_summary("words", half).alias(name) for half, name in enumerate(SUMMARIES)],
+        *[_summary("words", part).alias(name) for part, name in enumerate(SUMMARIES)],
         F.slice("words", F.lit(1), prefix).alias("prefix"),
     )
 
 
-def _summary(words: Column | str, half: int) -> Column:
-    """One bit for each word whose number falls into this half of 128; the words of one set that another lacks show in part."""
+def _summary(words: Column | str, part: int) -> Column:
+    """One bit for each word whose number falls into this part of 256; the words of one set that another lacks show in part."""
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
 
     def add(bits: Column, word: Column) -> Column:
-        own = F.getbit(word, F.lit(6)) == half
+        own = F.shiftright(word, 6).bitwiseAND(len(SUMMARIES) - 1) == part
         return F.when(own, bits.bitwiseOR(F.call_function("shiftleft", one, word.bitwiseAND(63).cast("int")))).otherwise(bits)
 
     return F.aggregate(words, none, add)
