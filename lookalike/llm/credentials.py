@@ -8,7 +8,7 @@ with a secret, an account with a password.  A scope is a paragraph, or a block o
 settings with all its blank lines; how far apart the parts stand doesn't matter.
 
 Positions are code points, the end exclusive.  A null or empty text has no
-spans; repeated rows are scanned each on its own; other columns are not read.
+spans; texts of any length take time in proportion to it; repeated rows are scanned each on its own; other columns are not read.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-KEY = re.compile(r"(?<![A-Za-z0-9+/])(?=[^\s]*[a-z])(?=[^\s]*[A-Z])(?=[^\s]*[0-9])[A-Za-z0-9+/]{32,}={0,2}(?![A-Za-z0-9+/=])")
+KEY = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}={0,2}(?![A-Za-z0-9+/=])")
+KEY_NEEDS = tuple(map(re.compile, ("[a-z]", "[A-Z]", "[0-9]")))  # tested on what is long enough, as texts may be one long run
 ENDPOINT = re.compile(r"""(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+""")
 ACCOUNT = re.compile(r"""\b(?:user(?:name)?|login|client_?id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.ASCII | re.IGNORECASE)
 BLANK = re.compile(r"\n(?:[^\S\n]*\n)+")
@@ -95,7 +96,7 @@ def find_secrets(text: str, hexes: bool = True, keys: bool = True) -> list[Span]
         strong += [(2, *m.span()) for m in HEX.finditer(text)]
     weak: list[Span] = []
     if keys:
-        weak += [(3, *m.span()) for m in KEY.finditer(text)]
+        weak += [(3, *m.span()) for m in KEY.finditer(text) if all(need.search(m[0]) for need in KEY_NEEDS)]
     if strong or weak:
         weak += [(4, *m.span()) for m in ENDPOINT.finditer(text)] if "://" in text else []
         weak += [(5, *m.span()) for m in ACCOUNT.finditer(text)]

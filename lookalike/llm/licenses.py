@@ -52,14 +52,16 @@ def _vocabulary() -> list[str]:
 
 
 def _starts(hits: Column, phrase: str) -> Column:
-    """Word positions at which the phrase stands."""
+    """Word positions at which the phrase stands: where its words' positions, each moved back by its place, agree."""
+
+    def moved(word: str, back: int) -> Column:
+        return F.transform(F.filter(hits, lambda h: h["word"] == word), lambda h: h["pos"] - back)
+
     first, *rest = phrase.split()
-    places = F.filter(hits, lambda h: h["word"] == first)
+    places = moved(first, 0)
     for i, word in enumerate(rest, 1):
-        places = F.filter(
-            places, lambda h: F.array_contains(hits, F.struct(F.lit(word).alias("word"), (h["pos"] + i).alias("pos")))
-        )
-    return F.transform(places, lambda h: h["pos"])
+        places = F.array_intersect(places, moved(word, i))
+    return places
 
 
 def word_hits(docs: DataFrame) -> DataFrame:

@@ -117,29 +117,62 @@ def _may_match(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * shared >= percent * (n_a + n_b)
 
 
+def _set_words(docs: DataFrame, firsts: DataFrame, sets: DataFrame) -> DataFrame:
+    """``set_id, words`` of the wanted sets, read again from their first lines."""
+    wanted = firsts.select("set_id", "row_key", "line_no").join(sets.distinct(), "set_id", "left_semi")
+    lines = _lines(docs).join(wanted, ["row_key", "line_no"])
+    return lines.select("set_id", F.array_distinct(_words("line")).alias("words"))
+
+
+def _similar(a: str, b: str, percent: int) -> Column:
+    shared = F.size(F.array_intersect(a, b))
+    return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
+
+
 def _matching(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
-    """The later sets (``later``) of the pairs ``later, earlier`` that are similar indeed.
+    """The later sets (``set_id``) of the pairs ``later, earlier`` that are similar indeed."""
+    words = _set_words(docs, firsts, pairs.select(F.explode(F.array("later", "earlier")).alias("set_id")))
+    for side in ("later", "earlier"):
+        pairs = pairs.join(words.select(F.col("set_id").alias(side), F.col("words").alias(f"words_{side}")), side)
+    return pairs.where(_similar("words_later", "words_earlier", percent)).select(F.col("later").alias("set_id")).distinct()
 
-    The words come from the sets' first lines, which are read again for these pairs only.
-    """
-    ends = pairs.select(F.col("later").alias("set_id")).unionByName(pairs.select(F.col("earlier").alias("set_id")))
-    wanted = firsts.select("set_id", "first.*").join(ends.distinct(), "set_id", "left_semi")
-    lines = (
-        _lines(docs)
-        .join(wanted, ["row_key", "line_no"])
-        .select("set_id", F.array_distinct(_words("line")).alias("words"))
+
+def _may_meet(percent: int) -> Column:
+    """Whether entries ``x`` and ``y`` of one word can belong to a line and a similar one before it."""
+    rest = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+    return (
+        (F.col("x.word") == F.col("y.word"))
+        & (F.struct("y.doc", "y.line") < F.struct("x.doc", "x.line"))
+        & ((100 + percent) * (rest + F.least("x.at", "y.at")) >= percent * (F.col("x.n") + F.col("y.n")))
+        & _may_match("x.", "y.", percent)
     )
-    for side in ("later", "earlier"):
-        pairs = pairs.join(lines.select(F.col("set_id").alias(side), F.col("words").alias(f"words_{side}")), side)
-    shared = F.size(F.array_intersect("words_later", "words_earlier"))
-    union = F.size("words_later") + F.size("words_earlier") - shared
-    return pairs.where(100 * shared >= percent * union).select("later").distinct()
+
+
+def _matching_any(docs: DataFrame, standing: DataFrame, firsts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """The sets of ``standing`` that are similar to any earlier one.
+
+    Those that may have a partner, and the partners, are found first.  These few get their
+    words, so that pairs which are not similar never leave the join.
+    """
+    x, y = _entries(standing), _entries(scratch.again(firsts))
+    later = scratch.write(x.alias("x").join(y.alias("y"), _may_meet(percent), "left_semi").select("set_id").distinct())
+    some = _entries(standing.join(later, "set_id", "left_semi"))
+    earlier = scratch.write(y.alias("y").join(some.alias("x"), _may_meet(percent), "left_semi").select("set_id").distinct())
+    words = scratch.write(_set_words(docs, firsts, later.unionByName(earlier)))
+    sides = []
+    for name, ids in (("x", later), ("y", earlier)):
+        some = scratch.again(firsts).join(ids, "set_id", "left_semi")
+        sides.append(_entries(some).join(scratch.again(words), "set_id").alias(name))
+    pairs = sides[0].join(sides[1], _may_meet(percent) & _similar("x.words", "y.words", percent))
+    found = scratch.write(pairs.select(F.col("x.set_id").alias("set_id")).distinct())
+    scratch.remove(later, earlier, words)
+    return found
 
 
 def _entries(sets: DataFrame) -> DataFrame:
     """One row for each set and word of its prefix."""
     return sets.select(
-        "set_id", F.col("first.doc_id").alias("doc"), F.col("first.line_no").alias("line"), "n", *SUMMARIES,
+        "set_id", F.col("doc_id").alias("doc"), F.col("line_no").alias("line"), "n", *SUMMARIES,
         F.posexplode("prefix").alias("at", "word"),
     )
 
@@ -164,35 +197,21 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     scratch = Scratch()
     lines = scratch.write(word_sets(docs, percent))
     place = F.struct("doc_id", "line_no", "row_key")
-    firsts = scratch.write(
-        lines.groupBy("set_id").agg(
-            F.min(place).alias("first"), *[F.any_value(c).alias(c) for c in ("n", *SUMMARIES, "prefix")]
-        )
-    )
+    earliest = lines.groupBy("set_id").agg(F.min(place).alias("first"), *[F.any_value(c).alias(c) for c in ("n", *SUMMARIES, "prefix")])
+    firsts = scratch.write(earliest.select("set_id", "first.*", "n", *SUMMARIES, "prefix"))
     heads = scratch.write(first_comparisons(_entries(firsts), percent))
     settled = scratch.write(_matching(docs, heads, firsts, percent))
-    standing = firsts.join(settled.withColumnRenamed("later", "set_id"), "set_id", "left_anti")
-    rest = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-    pairs = scratch.write(
-        _entries(standing)
-        .alias("x")
-        .join(_entries(firsts).alias("y"), F.col("x.word") == F.col("y.word"))
-        .where(F.struct("y.doc", "y.line") < F.struct("x.doc", "x.line"))
-        .where(_may_match("x.", "y.", percent))
-        .where((100 + percent) * (rest + F.least("x.at", "y.at")) >= percent * (F.col("x.n") + F.col("y.n")))
-        .select(F.col("x.set_id").alias("later"), F.col("y.set_id").alias("earlier"))
-        .distinct()
-        .join(heads, ["later", "earlier"], "left_anti")
-    )
     scratch.remove(heads)
-    similar = scratch.write(settled.unionByName(_matching(docs, pairs, firsts, percent)).distinct())
-    verdicts = firsts.select("set_id", "first").join(
-        similar.select(F.col("later").alias("set_id"), F.lit(True).alias("similar")), "set_id", "left"
+    standing = firsts.join(settled, "set_id", "left_anti")
+    others = _matching_any(docs, standing, firsts, percent, scratch)
+    similar = settled.unionByName(others)
+    verdicts = firsts.select("set_id", F.struct("doc_id", "line_no").alias("first")).join(
+        similar.select("set_id", F.lit(True).alias("similar")), "set_id", "left"
     )
     judged = lines.select("doc_id", "row_key", "line_no", "set_id").join(verdicts, "set_id")
-    later = F.struct("first.doc_id", "first.line_no") < F.struct("doc_id", "line_no")
+    later = F.col("first") < F.struct("doc_id", "line_no")
     gone = materialize(judged.where(later | F.col("similar")).select("row_key", "line_no"))
-    scratch.remove(lines, firsts, settled, pairs, similar)
+    scratch.remove(lines, firsts, settled, others)
     return gone
 
 

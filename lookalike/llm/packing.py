@@ -10,29 +10,35 @@ the fullest sequence with room.  The plan is a short list of runs ("pieces 10 to
 place by its number among the pieces of its length.
 
 A null or empty text is a document of one end token.  Repeated rows are
-documents of their own and are all packed.  An empty table gives an empty result.
+documents of their own and are all packed; texts may be of any length.  An empty table gives an empty result.
 Other columns ride along where :func:`pack_pieces` is called with them.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from ..session import materialize
 from ..sources.tables import read_table
-from .tokens import ranked_encoding, strings
+from .byte_bpe import tokenizer_from_ranks
+from .tokens import SPACE, ranked_encoding, read_ranks, strings
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+LONG_SPACE = 100_000
+MUCH_SPACE = re.compile(f"[{SPACE}]{{{LONG_SPACE}}}")
 
 Run = tuple[int, int, int, int, int]  # length, first piece number, pieces, first sequence, offset
 
@@ -125,6 +131,18 @@ def plan_runs(counts_by_length: dict[int, int], size: int = SEQUENCE_TOKENS) ->
     return runs
 
 
+@lru_cache(maxsize=2)
+def _patient_tokenizer(ranks_path: str) -> Tokenizer:
+    return tokenizer_from_ranks(read_ranks(ranks_path))
+
+
+def encode_ids(text: str, ranks_path: str) -> list[int]:
+    """The ids of a text; one with very long white space goes to the tokenizers library, as tiktoken breaks off there."""
+    if len(text) >= LONG_SPACE and MUCH_SPACE.search(text):
+        return _patient_tokenizer(ranks_path).encode(text, add_special_tokens=False).ids
+    return ranked_encoding(ranks_path).encode_ordinary(text)
+
+
 def token_pieces(
     docs: DataFrame, ranks_path: str, size: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN, with_ids: bool = True
 ) -> DataFrame:
@@ -143,13 +161,12 @@ def token_pieces(
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = ranked_encoding(ranks_path).encode_ordinary
         for batch in batches:
             done = 0
             for some in strings(batch.column(1)):
                 owner, rows = [], []
                 for i, text in enumerate(some):
-                    ids = np.array([*encode(text), end_token], "<u4")
+                    ids = np.array([*encode_ids(text, ranks_path), end_token], "<u4")
                     start = 0
                     for piece, length in enumerate(cut_lengths(len(ids), size)):
                         raw = ids[start : start + length].tobytes()

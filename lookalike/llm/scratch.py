@@ -20,6 +20,10 @@ class Scratch:
         self._folders[id(table)] = (table, folder)
         return table
 
+    def again(self, table: DataFrame) -> DataFrame:
+        """The same table with columns of its own, to join it with itself."""
+        return table.sparkSession.read.schema(table.schema).parquet(self._folders[id(table)][1])
+
     def remove(self, *tables: DataFrame) -> None:
         """Delete tables that :meth:`write` returned; nothing lazy may still read them."""
         for table in tables:
