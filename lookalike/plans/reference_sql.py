@@ -254,6 +254,31 @@ fresh AS (SELECT * FROM votes v
           WHERE score > 0 AND NOT EXISTS (SELECT 1 FROM kept k WHERE k.actor = v.actor AND k.item = v.item))
 SELECT actor, item, score, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, row_number() OVER (PARTITION BY actor ORDER BY score DESC, item) AS rank FROM fresh) WHERE rank <= 10"""
+RECOMMENDATION_BACKTEST_SQL = f"""WITH {window_edges_cte("2022-11-30", 61, name="past")},
+{window_edges_cte("2022-12-31", 31, name="future")},
+{clean_cte("past")},
+{cosine_select()},
+wallets AS (SELECT DISTINCT actor FROM kept),
+known AS (SELECT actor, item FROM past UNION SELECT actor, actor FROM wallets),
+fresh AS (SELECT actor, item FROM future SEMI JOIN wallets USING (actor) ANTI JOIN known USING (actor, item)),
+votes AS (SELECT s.actor_1 AS actor, k.item, round(CAST(sum(CAST(s.similarity AS DECIMAL(38, 28))) AS DOUBLE), 9) AS score
+          FROM scores s JOIN kept k ON k.actor = s.actor_2 WHERE s.actor_1 <> s.actor_2 GROUP BY 1, 2),
+popular AS (SELECT item, count(*) AS score FROM kept GROUP BY item),
+candidates AS (SELECT 'similar_wallets' AS method, actor, item, score FROM votes WHERE score > 0
+               UNION ALL SELECT 'most_popular', actor, item, score FROM wallets CROSS JOIN popular),
+best AS (SELECT method, actor, item FROM candidates ANTI JOIN known USING (actor, item)
+         QUALIFY row_number() OVER (PARTITION BY method, actor ORDER BY score DESC, item) <= 10),
+counts AS (SELECT m.method, count(DISTINCT b.actor) AS wallets, count(b.actor) AS recommended, count(f.actor) AS hits,
+                  (SELECT count(*) FROM fresh) AS new_edges
+           FROM (VALUES ('similar_wallets'), ('most_popular')) m(method)
+           LEFT JOIN best b USING (method) LEFT JOIN fresh f ON f.actor = b.actor AND f.item = b.item GROUP BY 1)
+SELECT *, hits / nullif(recommended, 0) AS precision, hits / nullif(new_edges, 0) AS recall FROM counts"""
+SUPPLIERS_OF_SAME_PARTS_SQL = f"""WITH edges AS (
+  SELECT 'S' || l_suppkey AS actor, 'P' || l_partkey AS item, count(DISTINCT l_orderkey) AS interactions
+  FROM lineitem WHERE l_suppkey IS NOT NULL AND l_partkey IS NOT NULL GROUP BY 1, 2),
+{clean_cte(denylist=False)},
+{cosine_select()}
+SELECT actor_1 AS wallet_1, actor_2 AS wallet_2, similarity FROM scores"""
 BOT_LOOKALIKE_WALLETS_SQL = f"""WITH {STANDARD_SCORES_CTE}
 SELECT s.actor_1 AS seed, s.actor_2 AS wallet, s.similarity, l.is_bot AS labelled
 FROM scores s LEFT JOIN wallet_labels l ON l.account_id = s.actor_2
@@ -513,6 +538,7 @@ STATEMENTS = {
     "similarity_topk_per_wallet": SIMILARITY_TOPK_PER_WALLET_SQL,
     "shared_contracts_explain": SHARED_CONTRACTS_EXPLAIN_SQL,
     "contract_recommendations": CONTRACT_RECOMMENDATIONS_SQL,
+    "recommendation_backtest": RECOMMENDATION_BACKTEST_SQL,
     "bot_lookalike_wallets": BOT_LOOKALIKE_WALLETS_SQL,
     "new_wallet_lookalikes": NEW_WALLET_LOOKALIKES_SQL,
     "code_hash_similarity": CODE_HASH_SIMILARITY_SQL,
