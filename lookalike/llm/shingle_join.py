@@ -13,7 +13,9 @@ Copies are collapsed first.  Members of an index entry are then compared with on
 of them, the same for most entries of a group, which connects a group of any size
 with one comparison each.  Only pairs of an entry that are still in different
 components are compared after that, so no group is expanded into all its pairs.
-Before texts are fetched, coarse counts of both sets bound their intersection.
+Two sets differ at least by what the numbers of their shingles in each bucket differ.
+A few buckets rule out most pairs inside the join, many buckets most of the others
+before any text is fetched.
 
 A null or blank text has no shingles and no links.  Rows with equal texts link;
 rows without an id keep their row and take their component's smallest id.  Only
@@ -39,8 +41,10 @@ PERCENT = 80
 CLASS_BITS = 20
 FREQUENT_SHARE = 2000  # a shingle is frequent when more than one in so many documents has it
 FEWEST_FREQUENT = 20
-BUCKETS = 64
+BUCKETS = 512  # a multiple of FEW_BUCKETS
+FEW_BUCKETS = 32
 COUNTED_TOGETHER = 2_000_000
+ROUNDS = 2
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -96,21 +100,22 @@ def _set_ids(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(text: Column | str, size: int) -> Column:
-    """``(set_id, n, coarse)``: a hash that equal sets share, the size of the set, and how many of
-    its shingles fall into each of some buckets (at most 65,535)."""
+    """``(set_id, n, few, coarse)``: a hash that equal sets share, the size of the set, and how many of
+    its shingles fall into each of a few and of many buckets, modulo 256."""
 
     def describe(texts: pa.Array) -> pa.Array:
-        ids, sizes, coarse = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+        ids, sizes, few, coarse = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], []
         for shingles, counts in _sets(texts, size):
             ids.append(_set_ids(shingles, counts))
             sizes.append(counts)
             cell = np.repeat(np.arange(len(counts)), counts) * BUCKETS + (shingles % np.uint64(BUCKETS)).astype(np.int64)
             table = np.bincount(cell, minlength=len(counts) * BUCKETS).reshape(-1, BUCKETS)
-            coarse += [r.tobytes() for r in np.minimum(table, 65535).astype(np.uint16)]
-        columns = [pa.array(np.concatenate(ids)), pa.array(np.concatenate(sizes)), pa.array(coarse, pa.binary())]
-        return pa.StructArray.from_arrays(columns, ["set_id", "n", "coarse"])
+            coarse += [r.tobytes() for r in table.astype(np.uint8)]
+            few += [r.tobytes() for r in table.reshape(len(counts), -1, FEW_BUCKETS).sum(1).astype(np.uint8)]
+        columns = [pa.array(np.concatenate(ids)), pa.array(np.concatenate(sizes)), pa.array(few, pa.binary()), pa.array(coarse, pa.binary())]
+        return pa.StructArray.from_arrays(columns, ["set_id", "n", "few", "coarse"])
 
-    return F.arrow_udf(describe, "struct<set_id: bigint, n: bigint, coarse: binary>")(text)
+    return F.arrow_udf(describe, "struct<set_id: bigint, n: bigint, few: binary, coarse: binary>")(text)
 
 
 def _one_of_each(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -171,14 +176,20 @@ def index_entries(docs: DataFrame, frequent: np.ndarray, size: int, percent: int
     return docs.select(F.xxhash64("text"), "text").mapInArrow(entries, "entry long, set_id long, n int")
 
 
+def may_link(x: np.ndarray, y: np.ndarray, both: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets can link, by their counts modulo 256 (one row each) and the sum of their sizes."""
+    apart = np.abs((x - y).view(np.int8).astype(np.int16)).sum(1, dtype=np.int64)
+    return (100 + percent) * apart <= (100 - percent) * both
+
+
 def _possible(percent: int):
-    def possible(a: pa.Array, b: pa.Array) -> pa.Array:
-        if not len(a):
-            return pa.array([], pa.bool_())
-        x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(-1, BUCKETS).astype(np.int64) for c in (a, b))
-        most = np.minimum(x, y).sum(1)
-        full = (x == 65535).any(1) | (y == 65535).any(1)
-        return pa.array(full | (100 * most >= percent * (x.sum(1) + y.sum(1) - most)))
+    def possible(a: pa.Array, b: pa.Array, both: pa.Array) -> pa.Array:
+        out, sizes = [np.zeros(0, bool)], both.to_numpy(zero_copy_only=False)
+        for i in range(0, len(a), 2048):
+            x, y = (np.frombuffer(b"".join(c.slice(i, 2048).to_pylist()), np.uint8) for c in (a, b))
+            rows = len(sizes[i : i + 2048])
+            out.append(may_link(x.reshape(rows, -1), y.reshape(rows, -1), sizes[i : i + 2048], percent))
+        return pa.array(np.concatenate(out))
 
     return F.arrow_udf(possible, "boolean")
 
@@ -201,12 +212,16 @@ def _linked(size: int, percent: int):
     return F.arrow_udf(linked, "boolean")
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of set ids whose sets link."""
+def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of set ids whose sets may link by their counts in all buckets."""
     for side in ("a", "b"):
-        counts = sets.select(F.col("set_id").alias(side), F.col("coarse").alias(f"coarse_{side}"))
+        counts = sets.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("coarse").alias(f"coarse_{side}"))
         pairs = pairs.join(counts, side)
-    pairs = materialize(pairs.where(_possible(percent)("coarse_a", "coarse_b")).select("a", "b"))
+    return materialize(pairs.where(_possible(percent)("coarse_a", "coarse_b", F.col("n_a") + F.col("n_b"))).select("a", "b"))
+
+
+def _texts(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``set_id, text`` of the sets in ``pairs``."""
     ends = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
     ends = sets.select("set_id", "key").join(ends, "set_id", "left_semi")
     # A bitmap of fixed size keeps most texts that nobody asks for out of the shuffle.
@@ -227,16 +242,39 @@ def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, perce
         .groupBy("set_id")
         .agg(F.min("text").alias("text"))
     )
-    needed = materialize(needed)
+    return materialize(needed)
+
+
+def _linking(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose sets link, compared shingle by shingle."""
     for side in ("a", "b"):
-        pairs = pairs.join(needed.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+        pairs = pairs.join(texts.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return materialize(pairs.where(_linked(size, percent)("text_a", "text_b")).select("a", "b"))
 
 
+def _join_groups(pairs: DataFrame, texts: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
+    """``links`` and enough links among ``pairs`` to connect all sets that they connect.
+
+    In large groups of near-copies most pairs link.  Each set is therefore compared with
+    its first partner only, and pairs which that has brought into one component are dropped,
+    before the rest is compared in full.
+    """
+    for _ in range(ROUNDS):
+        first = materialize(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+        links = links.unionByName(_linking(first, texts, size, percent))
+        joined = connected_components(links, "a", "b")
+        left = pairs.join(first, ["a", "b"], "left_anti")
+        for side in ("a", "b"):
+            left = left.join(joined.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")), side, "left")
+        together = F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False))
+        pairs = materialize(left.where(~together).select("a", "b"))
+    return links.unionByName(_linking(pairs, texts, size, percent))
+
+
 def group_sets(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
     """``(doc_id, set_id, n_shingles)`` of every row, and each set's ``(set_id, group_id, component_id)``."""
     described = docs.select("doc_id", F.xxhash64("text").alias("key"), describe_sets("text", size).alias("d"))
-    members = materialize(described.select("doc_id", "key", "d.set_id", F.col("d.n").alias("n_shingles"), "d.coarse"))
+    members = materialize(described.select("doc_id", "key", "d.set_id", F.col("d.n").alias("n_shingles"), "d.few", "d.coarse"))
     frequent = frequent_classes(docs, members.count(), size)
     by_entry = Window.partitionBy("entry")
     entries = materialize(
@@ -250,7 +288,7 @@ def group_sets(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> tu
     sets = materialize(  # a set's text is that of one of its members
         members.join(found, "set_id", "left_semi")
         .groupBy("set_id")
-        .agg(F.min("key").alias("key"), F.min("coarse").alias("coarse"))
+        .agg(F.min("key").alias("key"), F.first("n_shingles").alias("n"), F.first("few").alias("few"), F.first("coarse").alias("coarse"))
     )
     heads = (
         entries.where(F.col("set_id") != F.col("head"))
@@ -259,10 +297,12 @@ def group_sets(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> tu
         .groupBy("set_id")
         .agg(F.max_by("head", F.struct("shared", "head")).alias("b"))
     )
-    links = _verify(heads.withColumnRenamed("set_id", "a"), docs, sets, size, percent)
+    heads = _promising(heads.withColumnRenamed("set_id", "a"), sets, percent)
+    links = _linking(heads, _texts(heads, docs, sets), size, percent)
     joined = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component")
     placed = materialize(
-        entries.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        entries.join(sets.select("set_id", "few").join(joined, "set_id", "left"), "set_id")
+        .withColumn("component", F.coalesce("component", "set_id"))
         .withColumn("main", F.min_by("component", "set_id").over(by_entry))
     )
     x, y = placed.where(F.col("component") != F.col("main")).alias("x"), placed.alias("y")
@@ -271,10 +311,12 @@ def group_sets(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> tu
         .where(F.col("x.component") != F.col("y.component"))
         .where((F.col("y.component") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id")))
         .where(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+        .where(_possible(percent)("x.few", "y.few", (F.col("x.n") + F.col("y.n")).cast("long")))
         .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
         .distinct()
     )
-    links = links.unionByName(_verify(apart, docs, sets, size, percent))
+    apart = _promising(apart, sets, percent)
+    links = _join_groups(apart, _texts(apart, docs, sets), links, size, percent)
     groups = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component")
     # Sets first and documents last, so that a group's many copies never meet in one task.
     smallest = members.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
