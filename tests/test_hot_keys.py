@@ -56,3 +56,11 @@ def test_blocked_join_matches_plain_join(spark):
     got = sorted(map(tuple, blocked_join(left, right, "key", "a", "b", block_size=16).select("key", "a", "b").collect()))
     want = sorted(map(tuple, left.join(right, "key").select("key", "a", "b").collect()))
     assert got == want
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scoring_shuffles_edges_but_no_pairs(spark):
+    assert "hashpartitioning" not in _plan(cosine_scores(_edges(spark)))
