@@ -1,8 +1,11 @@
 """A hot item (most actors use it) and a hot actor (uses most items): the
 blocked joins keep every join key bounded and the results unchanged."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from lookalike.operators import ranking
 from lookalike.operators.pairs import block_count, blocked_join, blocked_pairs, cosine_scores, unordered_pairs
 
 
@@ -64,3 +67,21 @@ def _plan(df):
 
 def test_scoring_shuffles_edges_but_no_pairs(spark):
     assert "hashpartitioning" not in _plan(cosine_scores(_edges(spark)))
+
+
+def test_recommendations_are_summed_where_they_are_made(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "SMALL_PART", 10)  # several parts
+    uses = {f"a{i}": {f"c{i * j % 11}" for j in range(1, 2 + i % 4)} for i in range(30)}
+    kept = spark.createDataFrame([(a, c) for a, items in uses.items() for c in items], "actor string, item string")
+    found = ranking.recommend_items(cosine_scores(kept), kept, k=3, block_size=2)
+    assert not re.search(r"hashpartitioning\((_part#\d+, )?actor#\d+, item", _plan(found))
+    want = []
+    for a, own in uses.items():
+        sums = {}
+        for b, other in uses.items():
+            if a != b and own & other:
+                for c in other - own:
+                    sums[c] = sums.get(c, 0) + len(own & other) / (len(own) * len(other)) ** 0.5
+        best = sorted((-round(score, 9), c) for c, score in sums.items())[:3]
+        want += [(a, c, -score, n) for n, (score, c) in enumerate(best, 1)]
+    assert sorted((r["actor"], r["item"], round(r["score"], 9), r["rank"]) for r in found.collect()) == sorted(want)
