@@ -10,6 +10,9 @@ node's neighbourhood is ever collected into one row.
   operations of Kiveris et al., "Connected Components in MapReduce and Beyond"
   (SoCC 2014), which converge in O(log^2 n) rounds, to a forest of stars whose
   centres are the smallest node of each component.
+The rounds of PageRank join by sorting: a broadcast would send
+the state through the driver again in every round.
+
 * :func:`pagerank` is the power iteration with dangling mass spread evenly.
 * :func:`label_propagation` finds communities by weighted label propagation.
 """
@@ -112,14 +115,14 @@ def pagerank(
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
     for _ in range(max_iterations):
         contrib = (
-            weighted.join(ranks.select(F.col("node").alias("u"), "rank"), "u")
+            weighted.join(ranks.select(F.col("node").alias("u"), "rank").hint("merge"), "u")
             .groupBy(F.col("v").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         )
         dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).scalar()
         new_rank = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + dangling / F.lit(n))
         ranks = materialize(
-            ranks.join(contrib, "node", "left").select(
+            ranks.join(contrib.hint("merge"), "node", "left").select(
                 "node", "dangling", new_rank.alias("rank"), F.col("rank").alias("previous")
             )
         )

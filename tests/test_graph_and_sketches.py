@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from lookalike.operators import graph
 from lookalike.operators.graph import connected_components, label_propagation, pagerank
 from lookalike.operators.pairs import cosine_scores
 from lookalike.operators.sketches import exact_cosine, heavy_hitters, minhash_candidates
@@ -105,3 +106,22 @@ def test_heavy_hitters_bounds(spark):
     total = 300 + 30 + 2000
     assert set(got) == {"hot", "warm"}
     assert abs(got["hot"] - 300 / total) < 1e-3 and abs(got["warm"] - 30 / total) < 1e-3
+
+
+def _round_plans(monkeypatch, column):
+    """Plans of the tables with this column that graph algorithms write from now on."""
+    plans, write = [], graph.materialize
+
+    def noted(df):
+        if column in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df)
+
+    monkeypatch.setattr(graph, "materialize", noted)
+    return plans
+
+
+def test_rounds_of_pagerank_broadcast_nothing(spark, monkeypatch):
+    plans = _round_plans(monkeypatch, "previous")
+    graph.pagerank(spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "d")], "src string, dst string"), tolerance=0.1)
+    assert plans and not any("BroadcastExchange" in p for p in plans)
