@@ -10,7 +10,7 @@ node's neighbourhood is ever collected into one row.
   operations of Kiveris et al., "Connected Components in MapReduce and Beyond"
   (SoCC 2014), which converge in O(log^2 n) rounds, to a forest of stars whose
   centres are the smallest node of each component.
-The rounds of PageRank join by sorting: a broadcast would send
+The rounds of PageRank and label propagation join by sorting: a broadcast would send
 the state through the driver again in every round.
 
 * :func:`pagerank` is the power iteration with dangling mass spread evenly.
@@ -154,17 +154,17 @@ def label_propagation(
     labels = nodes.select("node", F.col("node").alias("label"))
     for turn in range(max_rounds):
         votes = (
-            links.join(labels.select(F.col("node").alias("v"), "label"), "v")
+            links.join(labels.select(F.col("node").alias("v"), "label").hint("merge"), "v")
             .groupBy(F.col("u").alias("node"), "label")
             .agg(F.sum("w").alias("score"))
         )
         # Sums in another order differ in their last digits; rounding keeps ties what they are.
         rank = F.struct(F.round(-F.col("score"), 9), F.col("label") != F.col("own"), "label")
         own = labels.withColumnRenamed("label", "own")
-        best = votes.join(own, "node").groupBy("node").agg(F.min_by("label", rank).alias("best"))
+        best = votes.join(own.hint("merge"), "node").groupBy("node").agg(F.min_by("label", rank).alias("best"))
         moves = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0
         state = materialize(
-            labels.join(best, "node").select(
+            labels.join(best.hint("merge"), "node").select(
                 "node",
                 F.when(moves, F.col("best")).otherwise(F.col("label")).alias("label"),
                 (F.col("best") != F.col("label")).alias("unsettled"),

@@ -125,3 +125,9 @@ def test_rounds_of_pagerank_broadcast_nothing(spark, monkeypatch):
     plans = _round_plans(monkeypatch, "previous")
     graph.pagerank(spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "d")], "src string, dst string"), tolerance=0.1)
     assert plans and not any("BroadcastExchange" in p for p in plans)
+
+
+def test_rounds_of_label_propagation_broadcast_nothing(spark, monkeypatch):
+    plans = _round_plans(monkeypatch, "unsettled")
+    graph.label_propagation(spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0)], "src string, dst string, weight double"))
+    assert plans and not any("BroadcastExchange" in p for p in plans)
