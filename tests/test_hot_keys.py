@@ -85,3 +85,22 @@ def test_recommendations_are_summed_where_they_are_made(spark, monkeypatch):
         best = sorted((-round(score, 9), c) for c, score in sums.items())[:3]
         want += [(a, c, -score, n) for n, (score, c) in enumerate(best, 1)]
     assert sorted((r["actor"], r["item"], round(r["score"], 9), r["rank"]) for r in found.collect()) == sorted(want)
+
+
+def test_hubs_votes_are_summed_by_groups_of_items(spark, monkeypatch):
+    uses = {f"a{i:02d}": {f"c{i * j % 23:02d}" for j in range(1, 2 + i % 4)} for i in range(40)}
+    uses |= {"hub1": {f"c{j:02d}" for j in range(60)}, "hub2": {f"c{j:02d}" for j in range(20, 90)}}
+    kept = spark.createDataFrame([(a, c) for a, items in uses.items() for c in items], "actor string, item string")
+    more = spark.createDataFrame([(a, f"c{j:02d}") for a in ("a03", "a07") for j in range(18, 70, 2)], kept.schema)
+    scores, known = cosine_scores(kept), kept.unionByName(more).distinct()
+    rows = []
+    split = ranking.neighbours_items
+    monkeypatch.setattr(ranking, "neighbours_items", lambda *args: rows.append(split(*args)) or rows[-1])
+    for options in ({}, {"known": known, "digits": 9}):
+        plain, grouped = (
+            sorted(map(tuple, ranking.recommend_items(scores, kept, k=7, hub_items=size, **options).collect())) for size in (100, 50)
+        )
+        assert len(plain) > 250 and grouped == plain
+        whole, groups, others = (r.count() for r in rows)
+        assert groups + others < whole / 2
+        rows.clear()
