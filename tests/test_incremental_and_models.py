@@ -58,3 +58,21 @@ def test_every_receiver_reached_through_shared_users_is_a_candidate(spark):
     edges = [("new", "hub"), *[("old", item) for item in ["hub", *(f"r{i}" for i in range(70))]]]
     found = learning.unused_receivers(spark.createDataFrame(edges, "actor string, item string")).collect()
     assert sorted(map(tuple, found)) == sorted(("new", f"r{i}") for i in range(70))
+
+
+def test_refresh_counts_the_edges_once(spark, scratch):
+    from lookalike.plans.similarity import score_edges
+    from lookalike.streaming.jobs import refresh_scores
+
+    counted = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counted.add(batch.num_rows)
+            yield batch
+
+    rows = [(f"a{i}", f"c{i % 3}", 1) for i in range(12)]
+    edges = spark.createDataFrame(rows, "actor string, item string, interactions bigint")
+    scores = refresh_scores(spark, edges.mapInArrow(count, edges.schema), scratch, None, score_edges)
+    assert scores.count() == 3 * 4**2
+    assert counted.value == len(rows)
