@@ -60,6 +60,32 @@ def test_every_receiver_reached_through_shared_users_is_a_candidate(spark):
     assert sorted(map(tuple, found)) == sorted(("new", f"r{i}") for i in range(70))
 
 
+def test_best_candidates_are_picked_before_they_are_shuffled(spark):
+    import random
+
+    from lookalike.operators.candidates import reached_items
+
+    rng = random.Random(3)
+    edges = sorted({(rng.randrange(700), int(1300 * rng.random() ** 3)) for _ in range(2500)})
+    factors = [[(i, [float(rng.randint(-3, 3)) for _ in range(3)]) for i in range(n)] for n in (700, 1300)]
+    of, by = {}, {}
+    for user, item in edges:
+        of.setdefault(user, set()).add(item)
+        by.setdefault(item, set()).add(user)
+    expected = {}
+    for user, own in of.items():
+        reached = set().union(*(of[other] for item in own for other in by[item])) - own
+        scored = [(-sum(x * y for x, y in zip(factors[0][user][1], factors[1][item][1])), item) for item in reached]
+        expected[user] = sorted(scored)[:4]
+    sides = [spark.createDataFrame(rows, "id int, features array<float>") for rows in factors]
+    rows = reached_items(spark.createDataFrame(edges, "user int, product int"), *sides, 4).collect()
+    assert len(rows) <= 4 * 2 * len(of)  # 4 of each user and block of items
+    found = {}
+    for user, item, score in rows:
+        found.setdefault(user, []).append((-score, item))
+    assert {user: sorted(best)[:4] for user, best in found.items()} == {user: best for user, best in expected.items() if best}
+
+
 def test_refresh_counts_the_edges_once(spark, scratch):
     from lookalike.plans.similarity import score_edges
     from lookalike.streaming.jobs import refresh_scores
