@@ -11,7 +11,9 @@ within a short prefix of that order, so only prefixes are indexed.  What shares
 prefix word is first compared with the earliest few sets there, which settles most of
 a large group of near-copies in few comparisons each.  Sets still standing are then
 compared with all earlier ones they share a prefix word with, if lengths, the
-word's position and a 256-bit summary of both sets allow a match.
+word's position and a 256-bit summary of both sets allow a match.  The index is many
+times larger than its input's sets, so it is made and joined for one part of the words
+after the other, and only one part is on disk at a time.
 
 Everything is DataFrame functions.  Words end at white space and are named by
 their hashes; lines without words are left alone.  A null text stays null.  Rows
@@ -21,6 +23,9 @@ id comes before all others.  Other columns pass through unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +37,7 @@ PERCENT = 80
 OTHER_SPACE = "\t\n\v\f\r"
 HEADS = 4  # sets that all others with the same word are compared with first
 SUMMARIES = ("bits0", "bits1", "bits2", "bits3")  # the parts of a set's summary, of 64 bits each
+PARTS = 4  # of the index, by word
 CLASSES = 1 << 18  # of words, by hash; rarity is counted by class so that its table has a fixed size
 
 
@@ -154,27 +160,49 @@ def _matching_any(docs: DataFrame, standing: DataFrame, firsts: DataFrame, perce
     Those that may have a partner, and the partners, are found first.  These few get their
     words, so that pairs which are not similar never leave the join.
     """
-    x, y = _entries(standing), _entries(scratch.again(firsts))
-    later = scratch.write(x.alias("x").join(y.alias("y"), _may_meet(percent), "left_semi").select("set_id").distinct())
-    some = _entries(standing.join(later, "set_id", "left_semi"))
-    earlier = scratch.write(y.alias("y").join(some.alias("x"), _may_meet(percent), "left_semi").select("set_id").distinct())
+    known = scratch.again(firsts)
+
+    def later_ones(part: int) -> DataFrame:
+        x, y = _entries(standing, part).alias("x"), _entries(known, part).alias("y")
+        return x.join(y, _may_meet(percent), "left_semi").select("set_id")
+
+    later = _by_parts(later_ones, scratch)
+    asking = standing.join(later, "set_id", "left_semi")
+
+    def earlier_ones(part: int) -> DataFrame:
+        x, y = _entries(asking, part).alias("x"), _entries(known, part).alias("y")
+        return y.join(x, _may_meet(percent), "left_semi").select("set_id")
+
+    earlier = _by_parts(earlier_ones, scratch)
     words = scratch.write(_set_words(docs, firsts, later.unionByName(earlier)))
-    sides = []
-    for name, ids in (("x", later), ("y", earlier)):
-        some = scratch.again(firsts).join(ids, "set_id", "left_semi")
-        sides.append(_entries(some).join(scratch.again(words), "set_id").alias(name))
-    pairs = sides[0].join(sides[1], _may_meet(percent) & _similar("x.words", "y.words", percent))
-    found = scratch.write(pairs.select(F.col("x.set_id").alias("set_id")).distinct())
+
+    def similar_ones(part: int) -> DataFrame:
+        sides = []
+        for name, ids in (("x", later), ("y", earlier)):
+            some = scratch.again(firsts).join(ids, "set_id", "left_semi")
+            sides.append(_entries(some, part).join(scratch.again(words), "set_id").alias(name))
+        pairs = sides[0].join(sides[1], _may_meet(percent) & _similar("x.words", "y.words", percent))
+        return pairs.select(F.col("x.set_id").alias("set_id"))
+
+    found = _by_parts(similar_ones, scratch)
     scratch.remove(later, earlier, words)
     return found
 
 
-def _entries(sets: DataFrame) -> DataFrame:
-    """One row for each set and word of its prefix."""
+def _by_parts(find: Callable[[int], DataFrame], scratch: Scratch) -> DataFrame:
+    """The distinct rows found in all parts of the index, searched one after the other."""
+    parts = [scratch.write(find(part).distinct()) for part in range(PARTS)]
+    found = scratch.write(reduce(DataFrame.unionByName, parts).distinct())
+    scratch.remove(*parts)
+    return found
+
+
+def _entries(sets: DataFrame, part: int) -> DataFrame:
+    """One row for each set and word of its prefix that belongs to this part of the index."""
     return sets.select(
         "set_id", F.col("doc_id").alias("doc"), F.col("line_no").alias("line"), "n", *SUMMARIES,
         F.posexplode("prefix").alias("at", "word"),
-    )
+    ).where(F.pmod("word", F.lit(PARTS)) == part)
 
 
 def first_comparisons(entries: DataFrame, percent: int) -> DataFrame:
@@ -188,7 +216,6 @@ def first_comparisons(entries: DataFrame, percent: int) -> DataFrame:
     return (
         pairs.where(earlier & _may_match("", "head.", percent))
         .select(F.col("set_id").alias("later"), F.col("head.set_id").alias("earlier"))
-        .distinct()
     )
 
 
@@ -199,7 +226,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     place = F.struct("doc_id", "line_no", "row_key")
     earliest = lines.groupBy("set_id").agg(F.min(place).alias("first"), *[F.any_value(c).alias(c) for c in ("n", *SUMMARIES, "prefix")])
     firsts = scratch.write(earliest.select("set_id", "first.*", "n", *SUMMARIES, "prefix"))
-    heads = scratch.write(first_comparisons(_entries(firsts), percent))
+    heads = _by_parts(lambda part: first_comparisons(_entries(firsts, part), percent), scratch)
     settled = scratch.write(_matching(docs, heads, firsts, percent))
     scratch.remove(heads)
     standing = firsts.join(settled, "set_id", "left_anti")

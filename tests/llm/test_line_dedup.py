@@ -44,3 +44,13 @@ def test_every_repeated_line_goes_and_no_other(spark):
         kept = [line for no, line in enumerate((text or "").split("\n")) if (doc, no) not in gone]
         n = sum(d == doc for d, _ in gone)
         assert found[doc] == ("\n".join(kept) if n else text, n)
+
+
+def test_the_index_is_made_in_parts_that_are_whole_together(spark):
+    frame = spark.createDataFrame(made_up_rows(), "doc_id long, text string")
+    sets = line_dedup.word_sets(frame, 80).drop("row_key").localCheckpoint()
+    parts = [{(r.set_id, r.word) for r in line_dedup._entries(sets, part).collect()} for part in range(line_dedup.PARTS)]
+    whole = {(r.set_id, word) for r in sets.collect() for word in r.prefix}
+    assert len(whole) > 1000 and set().union(*parts) == whole
+    assert sum(map(len, parts)) == len(whole) and max(map(len, parts)) < len(whole) / 2
+    assert len({word for _, word in whole}) == sum(len({word for _, word in part}) for part in parts)
