@@ -3,6 +3,7 @@
 import random
 
 from lookalike.llm import line_dedup
+from lookalike.session import materialize
 
 
 def expected_removals(rows, percent=80):
@@ -48,7 +49,7 @@ def test_every_repeated_line_goes_and_no_other(spark):
 
 def test_the_index_is_made_in_parts_that_are_whole_together(spark):
     frame = spark.createDataFrame(made_up_rows(), "doc_id long, text string")
-    sets = line_dedup.word_sets(frame, 80).drop("row_key").localCheckpoint()
+    sets = materialize(line_dedup.word_sets(frame, 80))
     parts = [{(r.set_id, r.word) for r in line_dedup._entries(sets, part).collect()} for part in range(line_dedup.PARTS)]
     whole = {(r.set_id, word) for r in sets.collect() for word in r.prefix}
     assert len(whole) > 1000 and set().union(*parts) == whole
