@@ -55,3 +55,18 @@ def test_the_index_is_made_in_parts_that_are_whole_together(spark):
     assert len(whole) > 1000 and set().union(*parts) == whole
     assert sum(map(len, parts)) == len(whole) and max(map(len, parts)) < len(whole) / 2
     assert len({word for _, word in whole}) == sum(len({word for _, word in part}) for part in parts)
+
+
+def test_parts_of_the_index_are_made_from_stored_tables(spark, monkeypatch):
+    """A join below the index would run, and shuffle all sets, once for every part."""
+    plans, entries = [], line_dedup._entries
+
+    def watched(sets, *args):
+        plans.append(sets._jdf.queryExecution().optimizedPlan().toString())
+        return entries(sets, *args)
+
+    monkeypatch.setattr(line_dedup, "_entries", watched)
+    frame = spark.createDataFrame(made_up_rows(), "doc_id long, text string")
+    line_dedup.repeated_lines(frame)
+    assert len(plans) == 7 * line_dedup.PARTS
+    assert not any("Join" in plan for plan in plans)
